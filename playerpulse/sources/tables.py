@@ -17,14 +17,14 @@ from playerpulse.schema import (
     SEGMENT_CATALOG_SCHEMA,
 )
 
-# CSV options that keep text exactly: blanks and tabs survive, an empty string
-# stays distinct from null, and NaN / infinities keep their spelling.
+# CSV options that keep text exactly: blanks and tabs survive, NaN and the
+# infinities keep their spelling, and null is written as \N so that an empty
+# string (written "") stays distinct from null.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
