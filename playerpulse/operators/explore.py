@@ -123,53 +123,56 @@ def churn_by_segment(df: DataFrame, label: str = "churned_7day") -> DataFrame:
     )
 
 
-def _pair_stats(a: str, b: str) -> tuple[Column, Column]:
-    """(pairs, correlation) over lines where both columns are present."""
-    x, y = present(F.col(a).cast("double")), present(F.col(b).cast("double"))
-    both = x.isNotNull() & y.isNotNull()
-    xm, ym = F.when(both, x), F.when(both, y)
-    pairs = F.count_if(both)
-    if a == b:
-        sd = F.stddev_samp(xm)
-        corr = F.when(sd > F.lit(0.0), F.lit(1.0))
-    else:
-        raw = F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym))
-        corr = F.when(raw.isNull(), F.lit(None).cast("double")).otherwise(
-            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+def _pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """(column_a, column_b, pairs, correlation) over lines where both columns are present.
+
+    Each line emits one (pair, x, y) entry per pair with both values present;
+    grouped by pair, four moment aggregates give the count, covariance and
+    standard deviations, partially aggregated before the shuffle. A constant
+    column or fewer than two lines gives null.
+    """
+    entries = []
+    for i, (a, b) in enumerate(pairs):
+        x, y = present(F.col(a).cast("double")), present(F.col(b).cast("double"))
+        entries.append(
+            F.when(x.isNotNull() & y.isNotNull(), F.struct(F.lit(i).alias("pair"), x.alias("x"), y.alias("y")))
         )
-    return pairs, corr
+    long = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    moments = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_samp("x", "y").alias("cov"),
+        F.stddev_samp("x").alias("sx"),
+        F.stddev_samp("y").alias("sy"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string"
+    )
+    raw = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    corr = (
+        F.when((F.col("sx") > 0) & (F.col("sy") > 0) & (F.col("column_a") == F.col("column_b")), F.lit(1.0))
+        .when((F.col("sx") > 0) & (F.col("sy") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    )
+    # The pair names are a fixed list, broadcast beside the aggregated moments.
+    return F.broadcast(names).join(moments, "pair", "left").select(
+        "column_a", "column_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("pairs"), corr.alias("correlation")
+    )
 
 
 def correlation_matrix(df: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered column pair, diagonal included."""
     cols = list(cols)
-    aggs, keys = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            pairs, corr = _pair_stats(a, b)
-            idx = len(keys)
-            keys.append((a, b))
-            aggs += [pairs.alias(f"n{idx}"), corr.alias(f"c{idx}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for idx, (a, b) in enumerate(keys):
-        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                F.col(f"n{idx}").alias("pairs"), F.col(f"c{idx}").alias("correlation")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"),
-                                    F.col(f"n{idx}").alias("pairs"), F.col(f"c{idx}").alias("correlation")))
-    return wide.select(F.inline(F.array(*entries)))
+    upper = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    half = _pair_correlations(df, upper)
+    mirrored = half.where(F.col("column_a") != F.col("column_b")).select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "pairs", "correlation"
+    )
+    return half.unionByName(mirrored)
 
 
 def correlations_with(df: DataFrame, target: str, cols=NUMERIC_COLUMNS) -> DataFrame:
     """(column_name, pairs, correlation) of each column with ``target``."""
-    aggs, entries = [], []
-    for i, c in enumerate(cols):
-        pairs, corr = _pair_stats(target, c) if c != target else _pair_stats(c, c)
-        aggs += [pairs.alias(f"n{i}"), corr.alias(f"c{i}")]
-        entries.append(F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("pairs"),
-                                F.col(f"c{i}").alias("correlation")))
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    out = _pair_correlations(df, [(target, c) for c in cols])
+    return out.select(F.col("column_b").alias("column_name"), "pairs", "correlation")
 
 
 def top_correlations(df: DataFrame, target: str = "churned_7day", k: int = 10,

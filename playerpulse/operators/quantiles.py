@@ -2,15 +2,15 @@
 
 Spark's exact ``percentile`` aggregate merges a map of every distinct value into
 a single task, which does not survive billions of rows. This operator finds
-the same exact quantile in three distributed passes:
+the same exact quantile in two distributed passes:
 
 1. one aggregate computes the count and a pair of approximate quantiles
    (``percentile_approx``) that bracket each target rank;
-2. one aggregate counts the values below and inside each bracket, which
-   proves the bracket holds the target ranks (an unproven side is widened to
-   the column's minimum or maximum);
-3. only the values inside the brackets are grouped by value and ranked with a
-   running count, one small window per (column, quantile).
+2. one scan counts the values below each bracket and groups the values
+   inside it by value; a running count over those few distinct values, one
+   small window per (column, quantile), finds the values at the target ranks.
+   The below-count proves the bracket holds the target ranks; a bracket that
+   does not is widened to the column's whole range and ranked again.
 
 The quantile at position ``q * (n - 1)`` of the sorted present values is
 ``lo + (hi - lo) * frac`` with ``lo`` and ``hi`` the values at the two
@@ -73,66 +73,81 @@ def exact_quantiles(
     if not plan:
         return {(c, q): None for c in columns for q in probs}
 
-    # Prove each bracket: fewer than k+1 values below lo, at least k_hi+1 values up to hi.
-    checks = []
+    # One scan emits, per (column, quantile), a "below" marker for values under
+    # the bracket and the values inside it; grouped by value, the markers
+    # collapse map-side into one count per partition.
+    entries = []
     for p in plan:
-        c = F.col(p["col"])
-        checks.append(F.count_if(c < F.lit(p["lo"])).alias(_q_name(p["i"], p["j"], "below")))
-        checks.append(F.count_if(c <= F.lit(p["hi"])).alias(_q_name(p["i"], p["j"], "upto")))
-    counts = df.agg(*checks).collect()[0]
-    for p in plan:
-        below = counts[_q_name(p["i"], p["j"], "below")]
-        upto = counts[_q_name(p["i"], p["j"], "upto")]
-        if below > p["k"]:
-            p["lo"], below = p["vmin"], 0
-        if upto < p["k_hi"] + 1:
-            p["hi"] = p["vmax"]
-        p["offset"] = below
-
-    # Rank the bracketed values: long form, filtered to the brackets, grouped by value.
-    spark = df.sparkSession
-    brackets = spark.createDataFrame(
-        [(p["col"], p["j"], float(p["lo"]), float(p["hi"]), int(p["offset"])) for p in plan],
-        "column_name string, qi int, lo double, hi double, offset bigint",
-    )
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                      for c in columns])
-        ).alias("kv")
-    ).select("kv.column_name", "kv.value").where(F.col("value").isNotNull())
-    inside = (
-        long.join(F.broadcast(brackets), "column_name")
-        .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy("column_name", "qi", "offset", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    w = Window.partitionBy("column_name", "qi").orderBy("value").rowsBetween(
+        c = F.col(p["col"]).cast("double")
+        lo, hi = F.lit(float(p["lo"])), F.lit(float(p["hi"]))
+        tag = F.lit(len(entries))
+        entries.append(
+            F.when(c < lo, F.struct(tag.alias("t"), F.lit(None).cast("double").alias("value")))
+            .when(c <= hi, F.struct(tag.alias("t"), c.alias("value")))
+        )
+    marked = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
+    per_value = marked.groupBy("e.t", "e.value").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy("t").orderBy(F.asc_nulls_first("value")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = inside.withColumn("upto", F.col("offset") + F.sum("cnt").over(w))
-    targets = spark.createDataFrame(
-        [(p["col"], p["j"], int(p["k"]), int(p["k_hi"])) for p in plan],
-        "column_name string, qi int, k bigint, k_hi bigint",
+    targets = [(int(p["k"]), int(p["k_hi"])) for p in plan]
+    k_of = F.element_at(F.array(*[F.lit(k) for k, _ in targets]), F.col("t") + 1)
+    khi_of = F.element_at(F.array(*[F.lit(k) for _, k in targets]), F.col("t") + 1)
+    ranked = per_value.withColumn("upto", F.sum("cnt").over(w))
+    picked = ranked.groupBy("t").agg(
+        F.max(F.when(F.col("value").isNull(), F.col("cnt"))).alias("below"),
+        F.max(F.when(F.col("value").isNotNull(), F.col("upto"))).alias("upto_hi"),
+        F.min(F.when(F.col("value").isNotNull() & (F.col("upto") >= k_of + 1), F.col("value"))).alias("v_lo"),
+        F.min(F.when(F.col("value").isNotNull() & (F.col("upto") >= khi_of + 1), F.col("value"))).alias("v_hi"),
+    ).collect()
+    found = {r["t"]: r for r in picked}
+    out: dict[tuple[str, float], float | None] = {(c, q): None for c in columns for q in probs}
+    retry = []
+    for t, p in enumerate(plan):
+        r = found.get(t)
+        below = (r["below"] or 0) if r else 0
+        if r is None or below > p["k"] or r["v_lo"] is None or r["v_hi"] is None:
+            retry.append(p)
+            continue
+        out[(p["col"], p["q"])] = _interpolate(r["v_lo"], r["v_hi"], p["frac"])
+    if retry:
+        # The approximate bracket missed a target rank: widen it to the whole column.
+        wide = [dict(p, lo=p["vmin"], hi=p["vmax"]) for p in retry]
+        out.update(_ranked_pass(df, wide))
+    return out
+
+
+def _interpolate(v_lo: float, v_hi: float, frac: float) -> float:
+    if frac == 0.0 or v_hi == v_lo:
+        return float(v_lo)
+    return float(v_lo + (v_hi - v_lo) * frac)
+
+
+def _ranked_pass(df: DataFrame, plan: list[dict]) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles of columns whose brackets span their whole range."""
+    entries = [
+        F.struct(F.lit(t).alias("t"), F.col(p["col"]).cast("double").alias("value")) for t, p in enumerate(plan)
+    ]
+    per_value = (
+        df.select(F.explode(F.array(*entries)).alias("e"))
+        .where(F.col("e.value").isNotNull())
+        .groupBy("e.t", "e.value")
+        .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    picked = (
-        ranked.join(F.broadcast(targets), ["column_name", "qi"])
-        .groupBy("column_name", "qi")
+    w = Window.partitionBy("t").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    k_of = F.element_at(F.array(*[F.lit(int(p["k"])) for p in plan]), F.col("t") + 1)
+    khi_of = F.element_at(F.array(*[F.lit(int(p["k_hi"])) for p in plan]), F.col("t") + 1)
+    rows = (
+        per_value.withColumn("upto", F.sum("cnt").over(w))
+        .groupBy("t")
         .agg(
-            F.min(F.when(F.col("upto") >= F.col("k") + 1, F.col("value"))).alias("v_lo"),
-            F.min(F.when(F.col("upto") >= F.col("k_hi") + 1, F.col("value"))).alias("v_hi"),
+            F.min(F.when(F.col("upto") >= k_of + 1, F.col("value"))).alias("v_lo"),
+            F.min(F.when(F.col("upto") >= khi_of + 1, F.col("value"))).alias("v_hi"),
         )
         .collect()
     )
-    found = {(r["column_name"], r["qi"]): (r["v_lo"], r["v_hi"]) for r in picked}
-    out: dict[tuple[str, float], float | None] = {(c, q): None for c in columns for q in probs}
-    for p in plan:
-        v_lo, v_hi = found[(p["col"], p["j"])]
-        if p["frac"] == 0.0 or v_hi == v_lo:
-            out[(p["col"], p["q"])] = float(v_lo)
-        else:
-            out[(p["col"], p["q"])] = float(v_lo + (v_hi - v_lo) * p["frac"])
-    return out
+    found = {r["t"]: r for r in rows}
+    return {(p["col"], p["q"]): _interpolate(found[t]["v_lo"], found[t]["v_hi"], p["frac"]) for t, p in enumerate(plan)}
 
 
 def approx_quantiles(

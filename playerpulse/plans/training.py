@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -227,10 +228,16 @@ def group_importance(importance: DataFrame, model: str = "7day", groups=IMPORTAN
 
 def run_train(spark: SparkSession, run: TrainingRun, tag: str = "all", **params) -> None:
     features = FEATURE_SETS[tag]
-    models = {}
-    for horizon in HORIZONS:
+
+    def fit(horizon: str):
         train = prep.impute_zero(spark.read.parquet(run.matrix("train", horizon)), features)
-        models[horizon] = train_model(train.select(*features, "label"), horizon, features, **params)
+        return train_model(train.select(*features, "label"), horizon, features, **params)
+
+    # Boosting runs many small jobs one after another; fitting both horizons
+    # from two threads lets their jobs share the executors.
+    with ThreadPoolExecutor(max_workers=len(HORIZONS)) as pool:
+        fitted = {h: pool.submit(fit, h) for h in HORIZONS}
+        models = {h: f.result() for h, f in fitted.items()}
     stats = feat.FeatureStats.load(spark, f"{run.root}/feature_stats_train")
     bundle = ChurnModels(models, stats, features)
     bundle.save(run.models(tag))
