@@ -2,7 +2,7 @@
 
 Spark's exact ``percentile`` aggregate merges a map of every distinct value into
 a single task, which does not survive billions of rows. This operator finds
-the same exact quantile in two distributed passes:
+the same exact quantile in a few distributed passes:
 
 1. one aggregate computes the count and a pair of approximate quantiles
    (``percentile_approx``) that bracket each target rank;
@@ -49,10 +49,8 @@ def exact_quantiles(
         aggs.append(F.count(F.col(c)).alias(_q_name(i, 0, "n")))
         aggs.append(F.min(F.col(c)).alias(_q_name(i, 0, "min")))
         aggs.append(F.max(F.col(c)).alias(_q_name(i, 0, "max")))
-        lows = [max(0.0, q - width) for q in probs]
-        highs = [min(1.0, q + width) for q in probs]
-        aggs.append(F.percentile_approx(F.col(c), lows, accuracy).alias(_q_name(i, 0, "alo")))
-        aggs.append(F.percentile_approx(F.col(c), highs, accuracy).alias(_q_name(i, 0, "ahi")))
+        sides = [max(0.0, q - width) for q in probs] + [min(1.0, q + width) for q in probs]
+        aggs.append(F.percentile_approx(F.col(c), sides, accuracy).alias(_q_name(i, 0, "sides")))
     first = df.agg(*aggs).collect()[0]
 
     # Target ranks (0-based) and approximate brackets per (column, prob).
@@ -66,40 +64,15 @@ def exact_quantiles(
             k = int(math.floor(pos))
             frac = pos - k
             k_hi = min(k + 1, n - 1)
-            lo = first[_q_name(i, 0, "alo")][j]
-            hi = first[_q_name(i, 0, "ahi")][j]
+            lo = first[_q_name(i, 0, "sides")][j]
+            hi = first[_q_name(i, 0, "sides")][len(probs) + j]
             plan.append(dict(i=i, j=j, col=c, q=q, n=n, k=k, k_hi=k_hi, frac=frac, lo=lo, hi=hi,
                              vmin=first[_q_name(i, 0, "min")], vmax=first[_q_name(i, 0, "max")]))
     if not plan:
         return {(c, q): None for c in columns for q in probs}
 
-    # One scan emits, per (column, quantile), a "below" marker for values under
-    # the bracket and the values inside it; grouped by value, the markers
-    # collapse map-side into one count per partition.
-    entries = []
-    for p in plan:
-        c = F.col(p["col"]).cast("double")
-        lo, hi = F.lit(float(p["lo"])), F.lit(float(p["hi"]))
-        tag = F.lit(len(entries))
-        entries.append(
-            F.when(c < lo, F.struct(tag.alias("t"), F.lit(None).cast("double").alias("value")))
-            .when(c <= hi, F.struct(tag.alias("t"), c.alias("value")))
-        )
-    marked = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
-    per_value = marked.groupBy("e.t", "e.value").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("t").orderBy(F.asc_nulls_first("value")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    targets = [(int(p["k"]), int(p["k_hi"])) for p in plan]
-    k_of = F.element_at(F.array(*[F.lit(k) for k, _ in targets]), F.col("t") + 1)
-    khi_of = F.element_at(F.array(*[F.lit(k) for _, k in targets]), F.col("t") + 1)
-    ranked = per_value.withColumn("upto", F.sum("cnt").over(w))
-    picked = ranked.groupBy("t").agg(
-        F.max(F.when(F.col("value").isNull(), F.col("cnt"))).alias("below"),
-        F.max(F.when(F.col("value").isNotNull(), F.col("upto"))).alias("upto_hi"),
-        F.min(F.when(F.col("value").isNotNull() & (F.col("upto") >= k_of + 1), F.col("value"))).alias("v_lo"),
-        F.min(F.when(F.col("value").isNotNull() & (F.col("upto") >= khi_of + 1), F.col("value"))).alias("v_hi"),
-    ).collect()
+    # Count the values below each bracket and rank the values inside it.
+    picked = _bracket_ranks(df, columns, plan, with_below=True)
     found = {r["t"]: r for r in picked}
     out: dict[tuple[str, float], float | None] = {(c, q): None for c in columns for q in probs}
     retry = []
@@ -123,30 +96,54 @@ def _interpolate(v_lo: float, v_hi: float, frac: float) -> float:
     return float(v_lo + (v_hi - v_lo) * frac)
 
 
-def _ranked_pass(df: DataFrame, plan: list[dict]) -> dict[tuple[str, float], float | None]:
-    """Exact quantiles of columns whose brackets span their whole range."""
-    entries = [
-        F.struct(F.lit(t).alias("t"), F.col(p["col"]).cast("double").alias("value")) for t, p in enumerate(plan)
-    ]
-    per_value = (
-        df.select(F.explode(F.array(*entries)).alias("e"))
-        .where(F.col("e.value").isNotNull())
-        .groupBy("e.t", "e.value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+def _bracket_ranks(df: DataFrame, columns: list[str], plan: list[dict], with_below: bool) -> list:
+    """Per plan entry t: the count below its bracket and the values at its two target ranks.
+
+    One scan emits, per (column, quantile) t, a "below" row (value null) for
+    values under the bracket and the values inside it; grouped by value, the
+    below rows collapse map-side into one count per partition. Columns are
+    addressed by index into one array so the plan stays narrow.
+    """
+    index = {c: i + 1 for i, c in enumerate(columns)}
+    values = F.array(*[F.col(c).cast("double") for c in columns])
+
+    def table(key, cast="double"):
+        return F.array(*[F.lit(p[key]).cast(cast) for p in plan])
+
+    t = F.col("t")
+    v = F.element_at(F.col("vals"), F.element_at(F.array(*[F.lit(index[p["col"]]) for p in plan]), t + 1))
+    lo, hi = F.element_at(table("lo"), t + 1), F.element_at(table("hi"), t + 1)
+    rows = df.select(values.alias("vals"), F.explode(F.sequence(F.lit(0), F.lit(len(plan) - 1))).alias("t"))
+    rows = rows.select("t", v.alias("v"), lo.alias("lo"), hi.alias("hi")).where(F.col("v").isNotNull())
+    if with_below:
+        rows = rows.where(F.col("v") <= F.col("hi")).select(
+            "t", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("value")
+        )
+    else:
+        rows = rows.select("t", F.col("v").alias("value"))
+    per_value = rows.groupBy("t", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy("t").orderBy(F.asc_nulls_first("value")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    w = Window.partitionBy("t").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    k_of = F.element_at(F.array(*[F.lit(int(p["k"])) for p in plan]), F.col("t") + 1)
-    khi_of = F.element_at(F.array(*[F.lit(int(p["k_hi"])) for p in plan]), F.col("t") + 1)
-    rows = (
+    k_of = F.element_at(table("k", "bigint"), t + 1)
+    khi_of = F.element_at(table("k_hi", "bigint"), t + 1)
+    inside = F.col("value").isNotNull()
+    return (
         per_value.withColumn("upto", F.sum("cnt").over(w))
         .groupBy("t")
         .agg(
-            F.min(F.when(F.col("upto") >= k_of + 1, F.col("value"))).alias("v_lo"),
-            F.min(F.when(F.col("upto") >= khi_of + 1, F.col("value"))).alias("v_hi"),
+            F.max(F.when(~inside, F.col("cnt"))).alias("below"),
+            F.min(F.when(inside & (F.col("upto") >= k_of + 1), F.col("value"))).alias("v_lo"),
+            F.min(F.when(inside & (F.col("upto") >= khi_of + 1), F.col("value"))).alias("v_hi"),
         )
         .collect()
     )
-    found = {r["t"]: r for r in rows}
+
+
+def _ranked_pass(df: DataFrame, plan: list[dict]) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles of columns whose brackets span their whole range."""
+    columns = list(dict.fromkeys(p["col"] for p in plan))
+    found = {r["t"]: r for r in _bracket_ranks(df, columns, plan, with_below=False)}
     return {(p["col"], p["q"]): _interpolate(found[t]["v_lo"], found[t]["v_hi"], p["frac"]) for t, p in enumerate(plan)}
 
 
