@@ -8,6 +8,8 @@ the table.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,56 +125,103 @@ def churn_by_segment(df: DataFrame, label: str = "churned_7day") -> DataFrame:
     )
 
 
-def _pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """(column_a, column_b, pairs, correlation) over lines where both columns are present.
+MOMENT_SCHEMA = (
+    "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double, "
+    "amin double, amax double, bmin double, bmax double"
+)
+
+
+def _partition_moments(shifts: list[float]):
+    """Per-partition co-moments of every column pair over lines where both are present.
 
-    Each line emits one (pair, x, y) entry per pair with both values present;
-    grouped by pair, four moment aggregates give the count, covariance and
-    standard deviations, partially aggregated before the shuffle. A constant
-    column or fewer than two lines gives null.
+    Values are shifted by the column means first, so the sums of products
+    stay well conditioned; min and max detect constant columns exactly.
     """
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = present(F.col(a).cast("double")), present(F.col(b).cast("double"))
-        entries.append(
-            F.when(x.isNotNull() & y.isNotNull(), F.struct(F.lit(i).alias("pair"), x.alias("x"), y.alias("y")))
-        )
-    long = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
-    moments = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_samp("x", "y").alias("cov"),
-        F.stddev_samp("x").alias("sx"),
-        F.stddev_samp("y").alias("sy"),
-    )
-    names = df.sparkSession.createDataFrame(
-        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string"
+    k = len(shifts)
+    shift = np.asarray(shifts, dtype="float64")
+
+    def run(batches):
+        n = np.zeros((k, k))
+        sa = np.zeros((k, k))
+        saa = np.zeros((k, k))
+        sab = np.zeros((k, k))
+        amin = np.full((k, k), np.inf)
+        amax = np.full((k, k), -np.inf)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            present_ = ~np.isnan(x)
+            mask = present_.astype("float64")
+            x0 = np.where(present_, x - shift, 0.0)
+            n += mask.T @ mask
+            sa += x0.T @ mask
+            saa += (x0 * x0).T @ mask
+            sab += x0.T @ x0
+            for b in range(k):
+                both = present_ & present_[:, [b]]
+                if both.any():
+                    amin[:, b] = np.minimum(amin[:, b], np.where(both, x, np.inf).min(axis=0))
+                    amax[:, b] = np.maximum(amax[:, b], np.where(both, x, -np.inf).max(axis=0))
+        a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({
+            "a": a_idx.ravel().astype("int32"), "b": b_idx.ravel().astype("int32"),
+            "n": n.ravel(), "sa": sa.ravel(), "sb": sa.T.ravel(), "saa": saa.ravel(), "sbb": saa.T.ravel(),
+            "sab": sab.ravel(), "amin": amin.ravel(), "amax": amax.ravel(),
+            "bmin": amin.T.ravel(), "bmax": amax.T.ravel(),
+        })
+
+    return run
+
+
+def _pair_correlations(df: DataFrame, cols) -> DataFrame:
+    """(column_a, column_b, pairs, correlation) for every ordered pair of ``cols``.
+
+    Each partition reduces its lines to k x k co-moment sums with NumPy; Spark
+    adds the partial sums, so the shuffle carries k x k rows per partition.
+    Pairwise complete: a pair uses the lines where both values are present.
+    A constant column or fewer than two lines gives null.
+    """
+    cols = list(cols)
+    clean = df.select(*[present(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)])
+    means = clean.agg(*[F.avg(f"c{i}") for i in range(len(cols))]).first()
+    shifts = [0.0 if v is None else float(v) for v in means]
+    partial = clean.mapInPandas(_partition_moments(shifts), MOMENT_SCHEMA)
+    total = partial.groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        F.min("amin").alias("amin"), F.max("amax").alias("amax"),
+        F.min("bmin").alias("bmin"), F.max("bmax").alias("bmax"),
     )
-    raw = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    n = F.col("n")
+    cov = (F.col("sab") - F.col("sa") * F.col("sb") / n) / (n - 1)
+    va = (F.col("saa") - F.col("sa") * F.col("sa") / n) / (n - 1)
+    vb = (F.col("sbb") - F.col("sb") * F.col("sb") / n) / (n - 1)
+    varying = (n >= 2) & (F.col("amin") < F.col("amax")) & (F.col("bmin") < F.col("bmax"))
+    raw = F.try_divide(cov, F.sqrt(va * vb))
     corr = (
-        F.when((F.col("sx") > 0) & (F.col("sy") > 0) & (F.col("column_a") == F.col("column_b")), F.lit(1.0))
-        .when((F.col("sx") > 0) & (F.col("sy") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+        F.when(~varying, F.lit(None).cast("double"))
+        .when(F.col("a") == F.col("b"), F.lit(1.0))
+        .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
     )
-    # The pair names are a fixed list, broadcast beside the aggregated moments.
-    return F.broadcast(names).join(moments, "pair", "left").select(
-        "column_a", "column_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("pairs"), corr.alias("correlation")
+    names = F.array(*[F.lit(c) for c in cols])
+    return total.select(
+        F.element_at(names, F.col("a") + 1).alias("column_a"),
+        F.element_at(names, F.col("b") + 1).alias("column_b"),
+        n.cast("bigint").alias("pairs"),
+        corr.alias("correlation"),
     )
 
 
 def correlation_matrix(df: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered column pair, diagonal included."""
-    cols = list(cols)
-    upper = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    half = _pair_correlations(df, upper)
-    mirrored = half.where(F.col("column_a") != F.col("column_b")).select(
-        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "pairs", "correlation"
-    )
-    return half.unionByName(mirrored)
+    return _pair_correlations(df, cols)
 
 
 def correlations_with(df: DataFrame, target: str, cols=NUMERIC_COLUMNS) -> DataFrame:
     """(column_name, pairs, correlation) of each column with ``target``."""
-    out = _pair_correlations(df, [(target, c) for c in cols])
-    return out.select(F.col("column_b").alias("column_name"), "pairs", "correlation")
+    cols = list(cols)
+    pairs = _pair_correlations(df, cols if target in cols else cols + [target])
+    return pairs.where(F.col("column_a") == target).select(
+        F.col("column_b").alias("column_name"), "pairs", "correlation"
+    ).where(F.col("column_name").isin(*cols))
 
 
 def top_correlations(df: DataFrame, target: str = "churned_7day", k: int = 10,
