@@ -8,9 +8,9 @@ model's probability alike. Lines with a null label or score are left out by
 Confusion counts, metrics and campaign value are one grouped aggregate. The
 ROC curve and AUC need running sums over the scores in descending order; a
 single global window would put every distinct score in one task, so
-:func:`score_cumulative` first aggregates by distinct score, cuts the scores
-into ranges at approximate quantiles, runs the window inside each range and
-adds broadcast offsets of the higher ranges.
+:func:`score_cumulative` first aggregates by distinct score, range-partitions
+the scores, runs the window inside each range and adds broadcast offsets of
+the higher ranges.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.cleaning import present
 from playerpulse.schema import LABELS
+from playerpulse.session import materialise
 
 # Campaign economics: lifetime value of a retained player, cost of one
 # retention contact, and the share of contacted churners who stay.
@@ -28,7 +29,6 @@ CONTACT_COST = 5.0
 SUCCESS_RATE = 0.3
 
 SWEEP_THRESHOLDS = tuple(k / 20 for k in range(1, 20))
-SCORE_RANGES = 64
 
 
 def scored_lines(df: DataFrame, score: Column | str = "churn_probability",
@@ -146,30 +146,35 @@ def threshold_sweep(scored: DataFrame, thresholds=SWEEP_THRESHOLDS, ltv: float =
     )
 
 
-def score_cumulative(scored: DataFrame, ranges: int = SCORE_RANGES) -> DataFrame:
+def score_cumulative(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per (horizon, distinct score): pos, neg and the counts scoring at or above it.
 
+    The distinct scores are range-partitioned by (horizon, descending score)
+    into ``ranges`` partitions (default: the session's shuffle partitions);
+    the partition id orders the ranges, so each range runs its own running sum
+    and adds the totals of the ranges before it. The range assignment is
+    materialised once so every later pass sees the same ranges.
+
     Output columns: horizon, score, pos, neg, cum_pos, cum_neg, P, N.
     """
+    spark = scored.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per = scored.groupBy("horizon", "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
-    probs = [i / ranges for i in range(1, ranges)]
-    # Cut points per horizon at approximate quantiles of the distinct scores (a few numbers).
-    cuts = per.groupBy("horizon").agg(F.percentile_approx("score", probs, 10000).alias("cuts"))
-    bucketed = per.join(F.broadcast(cuts), "horizon").select(
-        "horizon", "score", "pos", "neg",
-        F.size(F.filter(F.col("cuts"), lambda c: c < F.col("score"))).alias("bucket"),
+    bucketed = materialise(
+        per.repartitionByRange(ranges, F.asc("horizon"), F.desc("score")).withColumn(
+            "bucket", F.spark_partition_id()
+        )
     )
     totals = bucketed.groupBy("horizon", "bucket").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
-    higher = Window.partitionBy("horizon").orderBy(F.desc("bucket")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    earlier = Window.partitionBy("horizon").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy("horizon")
+    # One row per (horizon, range): at most ranges + horizons rows, broadcast back.
     offsets = totals.select(
         "horizon", "bucket",
-        F.coalesce(F.sum("bp").over(higher), F.lit(0)).alias("off_pos"),
-        F.coalesce(F.sum("bn").over(higher), F.lit(0)).alias("off_neg"),
+        F.coalesce(F.sum("bp").over(earlier), F.lit(0)).alias("off_pos"),
+        F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("off_neg"),
         F.sum("bp").over(everything).alias("P"),
         F.sum("bn").over(everything).alias("N"),
     )
