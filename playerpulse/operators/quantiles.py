@@ -47,8 +47,6 @@ def exact_quantiles(
     aggs = []
     for i, c in enumerate(columns):
         aggs.append(F.count(F.col(c)).alias(_q_name(i, 0, "n")))
-        aggs.append(F.min(F.col(c)).alias(_q_name(i, 0, "min")))
-        aggs.append(F.max(F.col(c)).alias(_q_name(i, 0, "max")))
         sides = [max(0.0, q - width) for q in probs] + [min(1.0, q + width) for q in probs]
         aggs.append(F.percentile_approx(F.col(c), sides, accuracy).alias(_q_name(i, 0, "sides")))
     first = df.agg(*aggs).collect()[0]
@@ -66,8 +64,7 @@ def exact_quantiles(
             k_hi = min(k + 1, n - 1)
             lo = first[_q_name(i, 0, "sides")][j]
             hi = first[_q_name(i, 0, "sides")][len(probs) + j]
-            plan.append(dict(i=i, j=j, col=c, q=q, n=n, k=k, k_hi=k_hi, frac=frac, lo=lo, hi=hi,
-                             vmin=first[_q_name(i, 0, "min")], vmax=first[_q_name(i, 0, "max")]))
+            plan.append(dict(i=i, j=j, col=c, q=q, n=n, k=k, k_hi=k_hi, frac=frac, lo=lo, hi=hi))
     if not plan:
         return {(c, q): None for c in columns for q in probs}
 
@@ -85,7 +82,9 @@ def exact_quantiles(
         out[(p["col"], p["q"])] = _interpolate(r["v_lo"], r["v_hi"], p["frac"])
     if retry:
         # The approximate bracket missed a target rank: widen it to the whole column.
-        wide = [dict(p, lo=p["vmin"], hi=p["vmax"]) for p in retry]
+        missed = list(dict.fromkeys(p["col"] for p in retry))
+        bounds = df.agg(*[x for c in missed for x in (F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))]).first()
+        wide = [dict(p, lo=bounds[f"lo_{p['col']}"], hi=bounds[f"hi_{p['col']}"]) for p in retry]
         out.update(_ranked_pass(df, wide))
     return out
 

@@ -84,3 +84,20 @@ def test_manifest_names_and_groups():
     sizes = {g: len(v) for g, v in prep.feature_groups(names).items()}
     assert sizes == {"Engagement": 9, "Spending": 9, "Social": 7, "Progression": 7, "Risk": 9, "Time": 6}
     assert len([n for n in names if n not in prep.IDLE_DERIVED]) == 39
+
+
+def test_widened_bracket_is_exact(spark):
+    from playerpulse.operators.quantiles import _ranked_pass
+
+    rnd = random.Random(2)
+    values = [rnd.gauss(0, 1) for _ in range(2000)] + [0.5] * 1000  # a third of the lines share one value
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    n = len(values)
+    plan = []
+    for q in (0.1, 0.5, 0.9):
+        pos = q * (n - 1)
+        plan.append(dict(col="x", q=q, k=int(pos), k_hi=min(int(pos) + 1, n - 1), frac=pos - int(pos),
+                         lo=min(values), hi=max(values)))
+    got = _ranked_pass(df, plan)
+    for q in (0.1, 0.5, 0.9):
+        assert got[("x", q)] == pytest.approx(float(np.quantile(values, q)), rel=1e-12)
