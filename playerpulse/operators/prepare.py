@@ -22,6 +22,7 @@ from playerpulse.functions import features as fx
 from playerpulse.functions.cleaning import missing_or_infinite
 from playerpulse.operators.quantiles import approx_quantiles, exact_quantiles
 from playerpulse.schema import MEASURES
+from playerpulse.session import materialise
 
 NUMERIC_FEATURES = tuple(c for c in fx.FEATURE_COLUMNS if c not in fx.CATEGORICAL_FEATURES)
 # The model inputs: the eleven raw measures, then the 36 numeric features.
@@ -56,6 +57,8 @@ def feature_groups(names=FEATURE_NAMES) -> dict[str, list[str]]:
 
 
 PREFIX_BITS = 16
+# Strata tables up to this many rows are broadcast.
+BROADCAST_STRATA_LIMIT = 10000
 _NEG_INF_PREFIX = -(2 ** (PREFIX_BITS - 1)) - 1
 
 
@@ -113,8 +116,12 @@ def stratified_split(df: DataFrame, by: str = "segment", test_share: float = 0.2
         F.coalesce("bp", F.lit(_NEG_INF_PREFIX)).alias("bp"),
         F.coalesce("need", F.lit(0)).alias("need"),
     )
-    # One row per stratum: bounded by the distinct strata, broadcast beside the lines.
-    tagged = keyed.join(F.broadcast(bounds), keyed[by].eqNullSafe(bounds["__s"])).drop("__s")
+    # One row per stratum. The table is broadcast beside the lines when its
+    # row count is within the limit, otherwise joined with a shuffle.
+    bounds = materialise(bounds)
+    if bounds.limit(BROADCAST_STRATA_LIMIT + 1).count() <= BROADCAST_STRATA_LIMIT:
+        bounds = F.broadcast(bounds)
+    tagged = keyed.join(bounds, keyed[by].eqNullSafe(bounds["__s"])).drop("__s")
     decided = tagged.where(F.col("__p") != F.col("bp")).select(
         *cols, F.when(F.col("__p") < F.col("bp"), F.lit("test")).otherwise(F.lit("train")).alias("split")
     )
