@@ -151,3 +151,14 @@ def test_feature_transform_has_no_shuffle_or_python(spark, medium_dir):
     plan = feat.engineer_player_table(df, stats)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.replace("BroadcastExchange", "")
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_flagship_plan_prunes_and_aggregates_before_shuffle(spark, medium_dir):
+    from playerpulse.plans import snapshot
+
+    df = snapshot.segment_risk_summary(spark, medium_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "ReadSchema" in line]
+    assert scan and all("player_id" not in line and "churn_probability" not in line for line in scan)
+    assert "partial_count" in plan
