@@ -70,8 +70,18 @@ def test_aggregates_survive_restart(spark, small_dir, scratch):
 
 
 def test_model_scoring_stream_matches_table_scoring(spark, small_dir):
+    from playerpulse.operators import decide
+    from playerpulse.plans.training import load_models
+
     out = streams.score_request_stream(spark, small_dir)
     ids = out.select("request_id").distinct().count()
     assert ids == out.count()
     probs = out.agg(F.min("churn_prob_7day"), F.max("churn_prob_7day")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
+    # The same distinct valid requests scored as a table give the same decisions.
+    requests = score_requests_in(spark, small_dir).dropDuplicates(["request_id"])
+    valid, _ = decide.split_valid(requests)
+    keys = ["request_id", "received_at", "player_id"]
+    batch = decide.score_records(valid, load_models(spark, small_dir), keys, with_timestamp=False)
+    cols = keys + ["churn_prob_7day", "churn_prob_30day", "risk_level", "recommended_actions"]
+    assert sorted(map(tuple, out.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
