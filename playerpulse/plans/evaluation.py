@@ -17,30 +17,37 @@ def _stored(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """True and false positives and negatives of the stored churn score per horizon."""
     return ev.confusion_matrix(_stored(spark, data_dir), threshold)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the stored churn score at 0.5 per horizon."""
     return ev.classification_metrics(ev.confusion_matrix(_stored(spark, data_dir)))
 
 
 def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of a retention campaign aimed at the stored score's predicted churners, per horizon."""
     return ev.campaign_roi(ev.confusion_matrix(_stored(spark, data_dir)))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of the stored churn score per horizon, ties counting one half."""
     return ev.roc_auc(_stored(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of the stored churn score: one point per distinct score, per horizon."""
     return ev.roc_curve(_stored(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, quality and campaign value of the stored score at thresholds 0.05 to 0.95."""
     return ev.threshold_sweep(_stored(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label counts and the positive-line training weight per horizon."""
     return ev.class_weights(players_in(spark, data_dir))
 
 

@@ -13,10 +13,12 @@ from playerpulse.sources.tables import players_in
 
 
 def preview_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and the five smallest player ids."""
     return ex.preview(players_in(spark, data_dir))
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact interpolated quartiles and max of the 14 numeric columns."""
     return ex.describe(players_in(spark, data_dir))
 
 
@@ -26,31 +28,38 @@ def describe_measures_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned and active shares of labelled lines for both horizons."""
     return ex.churn_rates(players_in(spark, data_dir))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per segment with share and rank, largest first."""
     return ex.segment_distribution(players_in(spark, data_dir))
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str, label: str = "churned_7day") -> DataFrame:
+    """Labelled lines and churn rate in percent per segment."""
     return ex.churn_by_segment(players_in(spark, data_dir), label)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise-complete Pearson correlations of the 14 numeric columns, every ordered pair."""
     return ex.correlation_matrix(players_in(spark, data_dir))
 
 
 def top_correlations(spark: SparkSession, data_dir: str, target: str = "churned_7day",
                      k: int = 10) -> DataFrame:
+    """The k numeric columns most correlated (signed) with the target label."""
     return ex.top_correlations(players_in(spark, data_dir), target, k)
 
 
 def measure_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Line counts in equal-width bins between each key measure's min and max."""
     return ex.histograms(players_in(spark, data_dir), bins=bins)
 
 
 def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row: size, churn rates, extreme segments, averages and the top churn correlate."""
     return ex.key_insights(players_in(spark, data_dir))
 
 

@@ -59,26 +59,32 @@ def _group(spark: SparkSession, data_dir: str, columns) -> DataFrame:
 
 
 def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five engagement features of every line."""
     return _group(spark, data_dir, fx.engagement_columns())
 
 
 def spending_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six spending features of every line, spending tier included."""
     return _group(spark, data_dir, fx.spending_columns())
 
 
 def social_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four social features of every line."""
     return _group(spark, data_dir, fx.social_columns())
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six lifecycle and login-timing features of every line."""
     return _group(spark, data_dir, fx.time_columns())
 
 
 def behaviour_change_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three behavioural-balance ratios of every line."""
     return _group(spark, data_dir, fx.behaviour_change_columns())
 
 
 def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six risk flags of every line, their total and the high-risk flag."""
     return _group(spark, data_dir, fx.risk_columns())
 
 
@@ -95,6 +101,7 @@ def fast_progressor_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment code and each line's engagement and spend against its segment's means."""
     players = players_in(spark, data_dir)
     out = feat.add_segment_features(players)
     return out.select("player_id", *fx.GROUP_COLUMNS["segment"])
@@ -107,6 +114,7 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk tier of every line from its stored churn probability."""
     players = players_in(spark, data_dir)
     return players.select(
         "player_id", "churn_probability", rules.risk_level(F.col("churn_probability")).alias("risk_level")
@@ -114,6 +122,7 @@ def risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered retention actions each line qualifies for."""
     players = players_in(spark, data_dir)
     return players.select(
         "player_id", rules.recommended_actions(F.col("churn_probability")).alias("recommended_actions")

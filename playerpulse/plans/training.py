@@ -154,6 +154,7 @@ def manifest(train: DataFrame, names=prep.FEATURE_NAMES) -> DataFrame:
 
 
 def run_features(spark: SparkSession, run: TrainingRun) -> None:
+    """Engineer each split with its own statistics; write tables, matrices and the manifest."""
     for name in SPLITS:
         lines = spark.read.parquet(run.split(name))
         stats = feat.fit_feature_stats(lines)
@@ -168,6 +169,7 @@ def run_features(spark: SparkSession, run: TrainingRun) -> None:
 
 
 def feature_lines(spark: SparkSession, run: TrainingRun) -> DataFrame:
+    """Every engineered line of both splits with its ``split``."""
     parts = [spark.read.parquet(run.engineered(n)).withColumn("split", F.lit(n)) for n in SPLITS]
     return parts[0].unionByName(parts[1])
 
@@ -227,6 +229,7 @@ def group_importance(importance: DataFrame, model: str = "7day", groups=IMPORTAN
 
 
 def run_train(spark: SparkSession, run: TrainingRun, tag: str = "all", **params) -> None:
+    """Fit both horizons, save models and statistics, write evaluation and importances."""
     features = FEATURE_SETS[tag]
 
     def fit(horizon: str):
@@ -265,6 +268,7 @@ def ensure(spark: SparkSession, data_dir: str, stage: str, tag: str = "all") ->
 
 
 def load_models(spark: SparkSession, data_dir: str, tag: str = "all") -> ChurnModels:
+    """The session's trained models for the folder, training them on first use."""
     run = ensure(spark, data_dir, "train", tag)
     return ChurnModels.load(spark, run.models(tag))
 
@@ -293,6 +297,7 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature manifest read back from its JSON report."""
     run = ensure(spark, data_dir, "features")
     return reports.read_report(spark, run.manifest(), reports.MANIFEST_SCHEMA)
 
@@ -310,6 +315,7 @@ def train_without_idle_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' probabilities and classes for every test line beside its labels."""
     run = ensure(spark, data_dir, "train", "all")
     return holdout(spark, run, ChurnModels.load(spark, run.models("all")))
 
@@ -334,6 +340,7 @@ def feature_analysis_report(spark: SparkSession, data_dir: str, top_n: int = 15)
 
 
 def group_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 7-day model's importances summed over four named feature groups."""
     run = ensure(spark, data_dir, "train", "all")
     return group_importance(spark.read.parquet(run.importance("all")))
 
