@@ -7,7 +7,6 @@ local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,19 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
-    root = tempfile.mkdtemp(prefix="playerpulse-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="playerpulse-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
+    """A new, unique path under the checkpoint root for one run of one job; its writer creates it."""
     root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialise(df):
