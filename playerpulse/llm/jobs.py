@@ -6,9 +6,10 @@ Every job takes a session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playerpulse.llm import length_packing, quality_rules, token_matrix, warc
+from playerpulse.llm import language_id, length_packing, quality_model, quality_rules, token_matrix, warc
 from playerpulse.session import work_folder
 
 
@@ -16,6 +17,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, read the archives back and list the records."""
     folder = work_folder(spark, "page-archives")
@@ -38,3 +44,19 @@ def pack_token_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_by_length_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document stands in as few training sequences as possible."""
     return length_packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; fold 2 of 4 is held out of the training."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    model = language_id.learn_languages(docs.where("not held_out"))
+    return language_id.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def rate_documents_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; fold 0 of 5 is held out of the training."""
+    held_out = _fold(5) == 0
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    rated = quality_model.rate_quality(docs, quality_model.learn_quality(docs, labels))
+    return rated.select("doc_id", "held_out", "score", "predicted")
