@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import language_id, length_packing, quality_model, quality_rules, token_matrix, warc
+from playerpulse.llm import language_id, length_packing, pieces, quality_model, quality_rules, token_matrix, warc
 from playerpulse.session import work_folder
 
 
@@ -60,3 +60,8 @@ def rate_documents_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~held_out)
     rated = quality_model.rate_quality(docs, quality_model.learn_quality(docs, labels))
     return rated.select("doc_id", "held_out", "score", "predicted")
+
+
+def encode_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, with a check that they decode to its text."""
+    return pieces.encode_documents(_table(spark, data_dir, "documents"))

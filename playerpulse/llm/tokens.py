@@ -36,6 +36,13 @@ def _joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
+def ragged(values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of each of ``rows`` one after the other, and how many each has; row i begins at ``starts[i]``."""
+    lengths = starts[rows + 1] - starts[rows]
+    first = starts[rows] - np.cumsum(lengths) + lengths
+    return values[np.repeat(first, lengths) + np.arange(lengths.sum())], lengths
+
+
 class WordCache:
     """Encodes texts as the ids of their words, each looked up after its first use.
 
@@ -63,10 +70,8 @@ class WordCache:
             ids, lengths = self._encode(new)
             self._ids = np.concatenate([self._ids, ids])
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
-        lengths = self._starts[words + 1] - self._starts[words]
-        ends = np.cumsum(lengths)
-        ids = self._ids[np.repeat(self._starts[words] - ends + lengths, lengths) + np.arange(lengths.sum())]
-        return ids, np.diff(np.concatenate([[0], ends])[np.cumsum(counts)], prepend=0)
+        ids, lengths = ragged(self._ids, self._starts, words)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)], prepend=0)
 
     def __call__(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """The ids of each text."""
