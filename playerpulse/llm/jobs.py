@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import language_id, length_packing, pieces, quality_model, quality_rules, token_matrix, warc
+from playerpulse.llm import language_id, length_packing, pieces, quality_model, quality_rules, simhash, token_matrix, warc
 from playerpulse.session import work_folder
 
 
@@ -65,3 +65,8 @@ def rate_documents_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, with a check that they decode to its text."""
     return pieces.encode_documents(_table(spark, data_dir, "documents"))
+
+
+def group_documents_by_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.group_near_duplicates(_table(spark, data_dir, "documents"))
