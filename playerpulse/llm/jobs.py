@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import language_id, length_packing, pieces, quality_model, quality_rules, simhash, token_matrix, warc
+from playerpulse.llm import language_id, length_packing, pieces, quality_model, quality_rules, simhash, token_matrix, vector_links, warc
 from playerpulse.session import work_folder
 
 
@@ -70,3 +70,8 @@ def encode_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_documents_by_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.group_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near vectors and near-duplicate group of every embedding."""
+    return vector_links.link_vectors(_table(spark, data_dir, "embeddings"))

@@ -24,15 +24,17 @@ def spread_keys(rows: DataFrame, keys: DataFrame, item: str, cell_rows: int = CE
     """``rows`` dealt to tasks by ``key`` and ``cell`` and sorted by them.
 
     ``keys`` holds the key of every row and is only counted. A key of up to
-    ``cell_rows`` rows is one cell. A larger one deals its rows into g groups by
-    a hash of ``item``; a cell for each pair of groups holds the rows of both.
+    ``cell_rows`` rows is one cell. A larger one deals its rows into ``groups``
+    groups by a hash of ``item``, each row's being ``own``; cell i * groups + j
+    holds the rows of groups i and j.
     """
     heavy = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > cell_rows)
     heavy = stored(heavy.select("key", F.ceil(F.col("n") / cell_rows).cast("int").alias("groups")), "heavy-keys")
-    own = f"cast(pmod(xxhash64({item}), groups) as int)"
-    cells = F.expr(f"""if(groups is null, array(0L), transform(sequence(0, groups - 1), g ->
-        cast(least(g, {own}) as bigint) * groups + greatest(g, {own})))""")
-    spread = rows.join(heavy, "key", "left").withColumn("cell", F.explode(cells)).drop("groups")
+    dealt = rows.join(heavy, "key", "left").withColumn("groups", F.coalesce("groups", F.lit(1)))
+    dealt = dealt.withColumn("own", F.expr(f"cast(pmod(xxhash64({item}), groups) as int)"))
+    cells = F.expr("""transform(sequence(0, groups - 1), g ->
+        cast(least(g, own) as bigint) * groups + greatest(g, own))""")
+    spread = dealt.withColumn("cell", F.explode(cells))
     return spread.repartition("key", "cell").sortWithinPartitions("key", "cell")
 
 
