@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import language_id, length_packing, pieces, quality_model, quality_rules, simhash, token_matrix, vector_links, warc
+from playerpulse.llm import language_id, length_packing, pieces, quality_model, quality_rules, simhash, text_repeats, token_matrix, vector_links, warc
 from playerpulse.session import work_folder
 
 
@@ -75,3 +75,8 @@ def group_documents_by_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of near vectors and near-duplicate group of every embedding."""
     return vector_links.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def measure_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that long repeats take up in every document, and a digest of the rest."""
+    return text_repeats.measure_repeats(_table(spark, data_dir, "documents"))
