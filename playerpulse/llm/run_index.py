@@ -38,6 +38,8 @@ class RunIndex:
 def join_segments(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Symbols 1 to 256 of all segments, each closed by a 0, and where each begins."""
     sizes = np.fromiter(map(len, segments), np.int64, len(segments)) + 1
+    if not segments:
+        return np.zeros(0, np.uint16), np.zeros(0, np.int64)
     text = np.frombuffer(b"\0".join(segments) + b"\0", np.uint8).astype(np.uint16) + np.uint16(1)
     ends = np.cumsum(sizes)
     text[ends - 1] = 0
@@ -49,25 +51,29 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
     size = len(text)
     ends = np.flatnonzero(text == 0)
     left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(size)
-    padded = np.concatenate([text, np.zeros(_PACKED, np.uint16)]).astype(np.int64)
-    key = np.zeros(size, np.int64)
-    for step in range(_PACKED):
-        key <<= 9
-        key |= np.where(step < left, padded[step: step + size], 0)
-    depth, longest = _PACKED, int(left.max())
+    key = text.astype(np.int64)
+    for have, more in ((1, 1), (2, 2), (4, 3)):
+        # Append the symbols that follow, unless the segment ends before them.
+        following = np.append(key[have:], np.zeros(have, np.int64)) >> 9 * (have - more)
+        key = key << 9 * more | following * (left >= have)
+    order = np.argsort(key)
+    slots, in_order = np.arange(size), key[order]
+    rank, depth, longest = np.empty(size, np.int64), _PACKED, int(left.max())
     while True:
-        order = np.argsort(key)
-        in_order = key[order]
-        rank = np.empty(size, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[True], in_order[1:] != in_order[:-1]]))
-        if rank[order[-1]] == size:
+        # A suffix ranks by the first slot of those equal to it so far; only shared ranks are sorted on.
+        new = np.concatenate([[True], in_order[1:] != in_order[:-1]])
+        rank[order[slots]] = 1 + slots[np.maximum.accumulate(np.where(new, np.arange(len(slots)), 0))]
+        slots = slots[~(new & np.append(new[1:], True))]
+        if not len(slots):
             return order
+        open_ = order[slots]
         if depth >= longest:
-            return np.argsort(rank * size + np.arange(size))
-        further = np.zeros(size, np.int64)
-        inside = np.flatnonzero(left > depth)
-        further[inside] = rank[inside + depth]
-        key = rank * (size + 1) + further
+            order[slots] = open_[np.argsort(rank[open_] * size + open_)]
+            return order
+        further = np.where(left[open_] > depth, rank[np.minimum(open_ + depth, size - 1)], 0)
+        key = rank[open_] * (size + 1) + further
+        by_key = np.argsort(key)
+        order[slots], in_order = open_[by_key], key[by_key]
         depth *= 2
 
 
@@ -92,6 +98,8 @@ def _agreement(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def build_index(text: np.ndarray) -> RunIndex:
     """The index of a text made by :func:`join_segments`."""
+    if not len(text):
+        return RunIndex(0, 0, *(np.zeros(0, np.int64) for _ in range(3)))
     order = _sorted_suffixes(text)
     before = text[order - 1]
     # Segment ends count as different symbols, so they never share a run.

@@ -28,7 +28,7 @@ CELL_ROWS = 20_000
 #: Segments that a task indexes at once.
 INDEX_ROWS = 8_000
 
-SPOT_SCHEMA = "key bigint, doc_id bigint, start bigint, strings int"
+SPOT_SCHEMA = "key bigint, doc_id bigint, start bigint, strings int, inner boolean"
 
 
 def _gram_hashes(data: bytes) -> np.ndarray:
@@ -52,13 +52,13 @@ def find_segments(texts: list[bytes], length: int = MATCH_BYTES) -> pd.DataFrame
     """Runs of strings of ``length`` bytes whose least gram has one hash.
 
     Columns: key (the hash), text (its number), start (in the text), strings (how
-    many) and known: whether the gram comes twice, so that strings of the run can
-    be equal to each other.
+    many) and inner: whether the gram comes twice, so that strings of the run can be
+    equal to each other.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     strings = np.maximum(sizes - length + 1, 0)
     if not strings.sum():
-        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("key", "text", "start", "strings")} | {"known": np.zeros(0, bool)})
+        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("key", "text", "start", "strings")} | {"inner": np.zeros(0, bool)})
     width = length - GRAM_BYTES + 1
     hashes = _gram_hashes(b"".join(texts))
     text = np.repeat(np.arange(len(texts)), strings)
@@ -73,7 +73,7 @@ def find_segments(texts: list[bytes], length: int = MATCH_BYTES) -> pd.DataFrame
     run = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])]))
     count = np.diff(np.append(run, len(text)))
     return pd.DataFrame({"key": key[run].view(np.int64), "text": text[run], "start": start[run], "strings": count,
-                         "known": np.logical_or.reduceat(first != last, run) | (count > width)})
+                         "inner": np.logical_or.reduceat(first != last, run) | (count > width)})
 
 
 def _spots(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -90,7 +90,7 @@ def _spots(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFram
         if parts:
             found = pd.concat(parts, ignore_index=True)
             again = found["key"].duplicated().to_numpy()
-            found["known"] |= found["key"].duplicated(keep=False)
+            found["known"] = found["inner"] | found["key"].duplicated(keep=False)
             found["dealt"] = np.where(again, np.arange(len(found)) * 0x9E3779B1 + found["doc_id"], found["key"])
             yield found
 
@@ -114,33 +114,35 @@ def _repeated(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _cut(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for rows in slices(batch):
-            out = [(s["key"], doc_id, s["start"], data[s["start"]: s["start"] + s["strings"] + length - 1])
+            out = [(s["key"], doc_id, s["start"], s["inner"], data[s["start"]: s["start"] + s["strings"] + length - 1])
                    for doc_id, text, spots in rows[["doc_id", "text", "spots"]].itertuples(index=False)
                    for data in [text.encode()] for s in spots]
-            yield pd.DataFrame(out, columns=["key", "doc_id", "start", "segment"])
+            yield pd.DataFrame(out, columns=["key", "doc_id", "start", "inner", "segment"])
 
 
 def mark_repeats(rows: pd.DataFrame, length: int = MATCH_BYTES) -> pd.DataFrame:
-    """Byte ranges (doc_id, start, end) of ``rows`` (doc_id, start, segment) that stand earlier among them.
+    """Byte ranges (doc_id, start, end) of ``rows`` (key, doc_id, start, inner, segment) that stand earlier among them.
 
     Equal segments enter the index once, at their first place; the others are
-    repeats from end to end.
+    repeats from end to end. A segment that is then alone with its hash can only
+    match itself, and is indexed if ``inner`` says that it may.
     """
     rows = rows.sort_values(["doc_id", "start"])
-    doc_id, start = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
-    number, segments = pd.factorize(rows["segment"])
-    copy = pd.Series(number).duplicated().to_numpy()
-    text, begin = join_segments(list(segments))
+    copy = rows["segment"].duplicated().to_numpy()
+    doc_id, start, size = rows["doc_id"].to_numpy(), rows["start"].to_numpy(), rows["segment"].str.len().to_numpy()
+    indexed = np.flatnonzero(~copy)
+    shared = rows["key"].iloc[indexed].duplicated(keep=False).to_numpy()
+    indexed = indexed[shared | rows["inner"].to_numpy()[indexed]]
+    text, begin = join_segments(rows["segment"].iloc[indexed].tolist())
     place = repeated_places(build_index(text), length)
     first = np.concatenate([[True], place[1:] != place[:-1] + 1]) if len(place) else np.zeros(0, bool)
     last = np.append(first[1:], True) if len(place) else first
     owner = np.searchsorted(begin, place[first], side="right") - 1
-    firsts = np.flatnonzero(~copy)[owner]
-    ends = start[copy] + rows["segment"].str.len().to_numpy()[copy]
+    firsts = indexed[owner]
     return pd.DataFrame({
         "doc_id": np.concatenate([doc_id[copy], doc_id[firsts]]),
         "start": np.concatenate([start[copy], start[firsts] + place[first] - begin[owner]]),
-        "end": np.concatenate([ends, start[firsts] + place[last] - begin[owner] + length])})
+        "end": np.concatenate([(start + size)[copy], start[firsts] + place[last] - begin[owner] + length])})
 
 
 def find_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
@@ -153,9 +155,9 @@ def find_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     texts = docs.select("doc_id", "text")
     spots = texts.mapInPandas(lambda b: _spots(b, length), f"{SPOT_SCHEMA}, known boolean, dealt bigint")
     spots = stored(spots.repartition("dealt").sortWithinPartitions("key").mapInPandas(_repeated, SPOT_SCHEMA), "repeats")
-    by_document = spots.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "strings")).alias("spots"))
+    by_document = spots.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "strings", "inner")).alias("spots"))
     segments = texts.join(by_document, "doc_id").mapInPandas(
-        lambda b: _cut(b, length), "key bigint, doc_id bigint, start bigint, segment binary")
+        lambda b: _cut(b, length), "key bigint, doc_id bigint, start bigint, inner boolean, segment binary")
 
     def marked(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["key", "cell"], INDEX_ROWS):
