@@ -42,10 +42,10 @@ class Rule:
 
 # Measures per document; every ratio is null for a text without words.
 RATIOS = {
-    "mean_word_length": "word_chars / n_words",
-    "symbol_ratio": "n_symbols / n_words",
-    "stop_word_ratio": "n_stop_words / n_words",
-    "duplicate_line_ratio": "n_dup_lines / n_lines",
+    "mean_word_length": "try_divide(word_chars, n_words)",
+    "symbol_ratio": "try_divide(n_symbols, n_words)",
+    "stop_word_ratio": "try_divide(n_stop_words, n_words)",
+    "duplicate_line_ratio": "try_divide(n_dup_lines, n_lines)",
 }
 
 DEFAULT_RULES = (
@@ -121,5 +121,8 @@ def apply_quality_rules(docs: DataFrame, rules=DEFAULT_RULES, text: str = "text"
     so repeated rows get equal results and an empty table gives an empty one.
     """
     base_failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    # Always true, but not for the optimizer: it would else move a filter on ``kept`` below the
+    # measures and write them out again inside each other.
+    in_place = F.monotonically_increasing_id() >= 0
     return (measure_texts(docs, text).withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
+            .withColumn("kept", ~F.col("base_failed") & verdict(rules) & in_place))

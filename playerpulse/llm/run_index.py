@@ -54,7 +54,7 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
     key = text.astype(np.int64)
     for have, more in ((1, 1), (2, 2), (4, 3)):
         # Append the symbols that follow, unless the segment ends before them.
-        following = np.append(key[have:], np.zeros(have, np.int64)) >> 9 * (have - more)
+        following = np.append(key, np.zeros(have, np.int64))[have:] >> 9 * (have - more)
         key = key << 9 * more | following * (left >= have)
     order = np.argsort(key)
     slots, in_order = np.arange(size), key[order]
