@@ -56,6 +56,10 @@ def count_columns(threshold: float = 0.5, score: str = "score", label: str = "la
     ]
 
 
+def _every_horizon(df: DataFrame, horizons) -> DataFrame:
+    return df.sparkSession.createDataFrame([(h,) for h in horizons], "horizon string")
+
+
 def confusion_matrix(scored: DataFrame, threshold: float = 0.5, by=("horizon",),
                      horizons: tuple[str, ...] | None = tuple(LABELS)) -> DataFrame:
     """tn, fp, fn, tp per group with prediction ``score > threshold``.
@@ -66,8 +70,7 @@ def confusion_matrix(scored: DataFrame, threshold: float = 0.5, by=("horizon",),
     counts = scored.groupBy(*by).agg(*count_columns(threshold))
     if tuple(by) != ("horizon",) or horizons is None:
         return counts
-    every = scored.sparkSession.createDataFrame([(h,) for h in horizons], "horizon string")
-    return every.join(counts, "horizon", "left").select(
+    return _every_horizon(scored, horizons).join(counts, "horizon", "left").select(
         "horizon", *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in ("tn", "fp", "fn", "tp")]
     )
 
@@ -118,8 +121,12 @@ def campaign_roi(counts: DataFrame, by=("horizon",), ltv: float = LIFETIME_VALUE
 
 
 def threshold_sweep(scored: DataFrame, thresholds=SWEEP_THRESHOLDS, ltv: float = LIFETIME_VALUE,
-                    cost: float = CONTACT_COST, success: float = SUCCESS_RATE) -> DataFrame:
-    """Counts, quality and campaign value at each threshold, in one aggregation pass."""
+                    cost: float = CONTACT_COST, success: float = SUCCESS_RATE,
+                    horizons: tuple[str, ...] = tuple(LABELS)) -> DataFrame:
+    """Counts, quality and campaign value at each threshold, in one aggregation pass.
+
+    Every horizon has all thresholds, with zero counts where no line is scored.
+    """
     aggs = []
     for i, t in enumerate(thresholds):
         pred = F.col("score") > F.lit(float(t))
@@ -130,7 +137,7 @@ def threshold_sweep(scored: DataFrame, thresholds=SWEEP_THRESHOLDS, ltv: float =
             F.count_if((y == 1) & ~pred).alias(f"fn_{i}"),
             F.count_if((y == 1) & pred).alias(f"tp_{i}"),
         ]
-    wide = scored.groupBy("horizon").agg(*aggs)
+    wide = _every_horizon(scored, horizons).join(scored.groupBy("horizon").agg(*aggs), "horizon", "left").na.fill(0)
     entries = [
         F.struct(
             F.lit(float(t)).alias("threshold"),
@@ -194,8 +201,9 @@ def score_cumulative(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, cumulative: DataFrame | None = None) -> DataFrame:
-    """Exact AUC per horizon, ties counting one half; null when a class is absent."""
+def roc_auc(scored: DataFrame, cumulative: DataFrame | None = None,
+            horizons: tuple[str, ...] = tuple(LABELS)) -> DataFrame:
+    """Exact AUC of every horizon, ties counting one half; null when a class is absent."""
     cum = score_cumulative(scored) if cumulative is None else cumulative
     agg = cum.groupBy("horizon").agg(
         F.first("P").alias("positives"),
@@ -203,10 +211,10 @@ def roc_auc(scored: DataFrame, cumulative: DataFrame | None = None) -> DataFrame
         F.sum(F.col("neg").cast("double") * (F.col("cum_pos").cast("double") - F.col("pos") / F.lit(2.0))).alias("u"),
     )
     den = F.col("positives").cast("double") * F.col("negatives").cast("double")
-    return agg.select(
+    return _every_horizon(scored, horizons).join(agg, "horizon", "left").select(
         "horizon",
-        F.col("positives").cast("bigint").alias("positives"),
-        F.col("negatives").cast("bigint").alias("negatives"),
+        F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
         F.when(den > 0, F.col("u") / den).alias("roc_auc"),
     )
 

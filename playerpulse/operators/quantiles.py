@@ -7,8 +7,8 @@ the same exact quantile in a few distributed passes:
 1. one aggregate computes the count and a pair of approximate quantiles
    (``percentile_approx``) that bracket each target rank;
 2. one scan counts the values below each bracket and groups the values
-   inside it by value; a running count over those few distinct values, one
-   small window per (column, quantile), finds the values at the target ranks.
+   inside it by value; running counts over ranges of those distinct values,
+   however many there are, find the values at the target ranks.
    The below-count proves the bracket holds the target ranks; a bracket that
    does not is widened to the column's whole range and ranked again.
 
@@ -24,6 +24,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playerpulse.session import materialise
+
 DEFAULT_ACCURACY = 10000
 
 
@@ -100,40 +102,38 @@ def _bracket_ranks(df: DataFrame, columns: list[str], plan: list[dict], with_bel
 
     One scan emits, per (column, quantile) t, a "below" row (value null) for
     values under the bracket and the values inside it; grouped by value, the
-    below rows collapse map-side into one count per partition. Columns are
-    addressed by index into one array so the plan stays narrow.
+    below rows collapse map-side into one count per partition.
     """
-    index = {c: i + 1 for i, c in enumerate(columns)}
-    values = F.array(*[F.col(c).cast("double") for c in columns])
-
-    def table(key, cast="double"):
-        return F.array(*[F.lit(p[key]).cast(cast) for p in plan])
-
-    t = F.col("t")
-    v = F.element_at(F.col("vals"), F.element_at(F.array(*[F.lit(index[p["col"]]) for p in plan]), t + 1))
-    lo, hi = F.element_at(table("lo"), t + 1), F.element_at(table("hi"), t + 1)
-    rows = df.select(values.alias("vals"), F.explode(F.sequence(F.lit(0), F.lit(len(plan) - 1))).alias("t"))
-    rows = rows.select("t", v.alias("v"), lo.alias("lo"), hi.alias("hi")).where(F.col("v").isNotNull())
-    if with_below:
-        rows = rows.where(F.col("v") <= F.col("hi")).select(
-            "t", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("value")
-        )
-    else:
-        rows = rows.select("t", F.col("v").alias("value"))
-    per_value = rows.groupBy("t", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("t").orderBy(F.asc_nulls_first("value")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    k_of = F.element_at(table("k", "bigint"), t + 1)
-    khi_of = F.element_at(table("k_hi", "bigint"), t + 1)
-    inside = F.col("value").isNotNull()
+    def cell(t: int, p: dict):
+        v = F.col(p["col"]).cast("double")
+        lo, hi = F.lit(float(p["lo"])), F.lit(float(p["hi"]))
+        wanted = v.isNotNull() & (v <= hi) if with_below else v.isNotNull()
+        value = F.when(v >= lo, v) if with_below else v
+        return F.when(wanted, F.struct(F.lit(t).alias("t"), value.alias("value")))
+
+    pairs = F.array_compact(F.array(*[cell(t, p) for t, p in enumerate(plan)]))
+    per_value = df.select(F.inline(pairs)).groupBy("t", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    # Ranges of (t, value) are ranked side by side, each from the counts of the ranges before it.
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = F.asc_nulls_first("value")
+    spread = materialise(per_value.repartitionByRange(ranges, F.asc("t"), order).withColumn("part", F.spark_partition_id()))
+    before = Window.partitionBy("t").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per target and range.
+    offsets = spread.groupBy("t", "part").agg(F.sum("cnt").alias("n")).select(
+        "t", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    running = Window.partitionBy("t", "part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = spread.withColumn("upto", F.sum("cnt").over(running)).join(F.broadcast(offsets), ["t", "part"])
+    upto, inside = F.col("upto") + F.col("before"), F.col("value").isNotNull()
+
+    def table(key):
+        return F.element_at(F.array(*[F.lit(p[key]).cast("bigint") for p in plan]), F.col("t") + 1)
+
     return (
-        per_value.withColumn("upto", F.sum("cnt").over(w))
-        .groupBy("t")
+        ranked.groupBy("t")
         .agg(
             F.max(F.when(~inside, F.col("cnt"))).alias("below"),
-            F.min(F.when(inside & (F.col("upto") >= k_of + 1), F.col("value"))).alias("v_lo"),
-            F.min(F.when(inside & (F.col("upto") >= khi_of + 1), F.col("value"))).alias("v_hi"),
+            F.min(F.when(inside & (upto >= table("k") + 1), F.col("value"))).alias("v_lo"),
+            F.min(F.when(inside & (upto >= table("k_hi") + 1), F.col("value"))).alias("v_hi"),
         )
         .collect()
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.plans.training import load_models
 from playerpulse.session import work_folder
+from playerpulse.sources.tables import table_files
 from playerpulse.streaming import requests as rq
 
 REQUEST_FILE = "score_requests.parquet"
@@ -32,6 +33,9 @@ PARTIALS_SCHEMA = "segment string, risk_level string, player_id string, requests
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table as a stream, whether it is one file or a folder of part files."""
+    if table_files(spark, f"{data_dir}/{REQUEST_FILE}")[0]:
+        return rq.read_request_stream(spark, f"{data_dir}/{REQUEST_FILE}")
     return rq.read_request_stream(spark, data_dir, REQUEST_FILE)
 
 

@@ -18,7 +18,6 @@ Within a session each stage runs once per data folder; later jobs reuse it.
 
 from __future__ import annotations
 
-import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
@@ -34,7 +33,7 @@ from playerpulse.operators.model import ChurnModels, probability, train_model
 from playerpulse.schema import HORIZONS, LABELS, PLAYER_COLUMNS
 from playerpulse.session import materialise, work_folder
 from playerpulse.sources import reports
-from playerpulse.sources.tables import players_in, read_players, table_path
+from playerpulse.sources.tables import players_in, read_players, table_files, table_path
 
 SPLITS = ("train", "test")
 
@@ -89,13 +88,13 @@ class TrainingRun:
         return f"{self.root}/reports/group_importance_{tag}"
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+_RUNS: dict[tuple[str, str, str], TrainingRun] = {}
 _RUNS_LOCK = threading.Lock()
 
 
 def training_run(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The session's run for this data folder, created on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The session's run for this data folder, created anew when its player table has changed."""
+    key = (spark.sparkContext.applicationId, data_dir, str(table_files(spark, table_path(data_dir, "players"))))
     with _RUNS_LOCK:
         if key not in _RUNS:
             _RUNS[key] = TrainingRun(work_folder(spark, "training"), table_path(data_dir, "players"))

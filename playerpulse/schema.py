@@ -30,6 +30,27 @@ PLAYERS_SCHEMA = T.StructType(
 )
 PLAYER_COLUMNS = tuple(f.name for f in PLAYERS_SCHEMA.fields)
 
+# What each column of the player table means.
+COLUMN_DESCRIPTIONS = {
+    "player_id": "Identifier of the player",
+    "registration_date": "Day on which the account was opened",
+    "days_since_registration": "Age of the account in days at the snapshot",
+    "segment": "Player segment: Casual, Regular, Hardcore or Whale",
+    "total_playtime_hours": "Hours played over the account's lifetime",
+    "session_frequency_per_week": "Sessions played per week",
+    "avg_session_duration_min": "Mean length of a session in minutes",
+    "total_spending_usd": "Money spent over the account's lifetime, in US dollars",
+    "days_since_last_login": "Days without a login at the snapshot",
+    "achievement_count": "Achievements earned, of 150",
+    "friend_count": "Friends in the game",
+    "chat_messages_sent": "Chat messages sent over the account's lifetime",
+    "in_game_purchases_count": "Purchases made in the game",
+    "level_reached": "Highest level reached, up to 100",
+    "churn_probability": "Churn score stored with the export, from 0 to 1",
+    "churned_7day": "Target of the short horizon: 1 after no login for 7 days or more, else 0",
+    "churned_30day": "Target of the long horizon: 1 after no login for 30 days or more, else 0",
+}
+
 # The record a scoring request carries, in request order; counts are 64-bit.
 RECORD_FIELDS = (
     ("player_id", T.StringType()),

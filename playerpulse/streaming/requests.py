@@ -3,10 +3,10 @@
 Requests arrive as Parquet files in a folder. Every job
 
 * reads the stream with the declared request schema,
-* drops retried copies: retries repeat a whole line, arrival time included,
-  so ``dropDuplicates(request_id, received_at)`` under a watermark on
-  ``received_at`` sees each request once while its state only spans the
-  watermark delay,
+* drops retried copies by ``request_id``, whatever order requests arrive in. The
+  seen ids are kept in the RocksDB state store, on disk rather than in executor
+  memory. A deployment that may drop late requests can bound that state with a
+  watermark on the arrival time,
 * and writes each micro-batch through ``foreachBatch`` into a folder named by
   the batch id, overwriting it. A batch replayed after a failure or restart
   rewrites the same folder, and the checkpoint resumes the source offsets and
@@ -32,7 +32,8 @@ from playerpulse.operators import decide
 from playerpulse.operators.model import ChurnModels
 from playerpulse.schema import SCORE_REQUESTS_SCHEMA
 
-DEFAULT_WATERMARK = "1 hour"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A request is late when it was sent more than this long before it arrived.
 LATE_AFTER_SECONDS = 3600
 
@@ -60,8 +61,14 @@ def read_request_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
     return reader.parquet(folder)
 
 
-def distinct_requests(stream: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Each request once: retried copies share request_id and arrival time."""
+def distinct_requests(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each request once, however late it arrives.
+
+    With a ``watermark``, such as "1 hour", the state only spans that delay, but
+    requests that arrive later than that after newer ones are dropped.
+    """
+    if watermark is None:
+        return stream.dropDuplicates(["request_id"])
     return stream.withWatermark("received_at", watermark).dropDuplicates(["request_id", "received_at"])
 
 
@@ -95,7 +102,17 @@ def _start(df: DataFrame, paths: StreamPaths, handler, mode: str, available_now:
         .queryName(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # A query keeps the settings that it starts with; the session's own are put back.
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 # ---------------------------------------------------------------- scoring
@@ -109,7 +126,7 @@ def _quarantine(batch: DataFrame) -> DataFrame:
 
 
 def start_model_scoring(stream: DataFrame, models: ChurnModels, paths: StreamPaths,
-                        available_now: bool = True, watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
+                        available_now: bool = True, watermark: str | None = None) -> StreamingQuery:
     """Score each distinct valid request with both models; quarantine invalid ones."""
     checked = distinct_requests(stream, watermark).withColumn("errors", record_errors())
 
@@ -135,7 +152,7 @@ def rule_decisions(valid: DataFrame) -> DataFrame:
 
 
 def start_rule_scoring(stream: DataFrame, paths: StreamPaths, available_now: bool = True,
-                       watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
+                       watermark: str | None = None) -> StreamingQuery:
     """Score each distinct valid request with the rule-based score; quarantine invalid ones."""
     checked = distinct_requests(stream, watermark).withColumn("errors", record_errors())
 
@@ -170,7 +187,7 @@ def hourly_monitor(deduped: DataFrame) -> DataFrame:
 
 
 def start_monitor(stream: DataFrame, paths: StreamPaths, available_now: bool = True,
-                  watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
+                  watermark: str | None = None) -> StreamingQuery:
     counts = hourly_monitor(distinct_requests(stream, watermark))
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -193,7 +210,7 @@ def tier_partials(deduped: DataFrame) -> DataFrame:
 
 
 def start_tier_counts(stream: DataFrame, paths: StreamPaths, available_now: bool = True,
-                      watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
+                      watermark: str | None = None) -> StreamingQuery:
     partials = tier_partials(distinct_requests(stream, watermark))
 
     def handle(batch: DataFrame, epoch: int) -> None:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from playerpulse.schema import PLAYER_COLUMNS, PLAYERS_SCHEMA
 
-# The documented example record of a Regular player (made up for the tests).
+# An example record of a Regular player.
 WORKED = dict(
     player_id="P1234",
     registration_date=dt.date(2026, 11, 1),
