@@ -152,7 +152,10 @@ def read_archive(data: bytes, name: str = "archive") -> Iterator[dict]:
         if len(content) != head[1]:
             raise WarcError(f"{name}: skippable frame at byte {at} is cut short")
         if head[0] == DICTIONARY_FRAME and at == 0:
-            plain = zstd.ZstdDecompressor().decompress(content) if content[:4] == ZSTD_MAGIC else content
+            try:
+                plain = zstd.ZstdDecompressor().decompress(content) if content[:4] == ZSTD_MAGIC else content
+            except zstd.ZstdError as err:
+                raise WarcError(f"{name}: damaged dictionary: {err}") from err
             shared = zstd.ZstdCompressionDict(plain)
         at += 8 + head[1]
     unpacker = zstd.ZstdDecompressor(dict_data=shared)
