@@ -114,6 +114,7 @@ def _repeated(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _cut(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for rows in slices(batch):
+            rows = rows[rows["spots"].notna()]
             out = [(s["key"], doc_id, s["start"], s["inner"], data[s["start"]: s["start"] + s["strings"] + length - 1])
                    for doc_id, text, spots in rows[["doc_id", "text", "spots"]].itertuples(index=False)
                    for data in [text.encode()] for s in spots]
@@ -156,7 +157,8 @@ def find_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     spots = texts.mapInPandas(lambda b: _spots(b, length), f"{SPOT_SCHEMA}, known boolean, dealt bigint")
     spots = stored(spots.repartition("dealt").sortWithinPartitions("key").mapInPandas(_repeated, SPOT_SCHEMA), "repeats")
     by_document = spots.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "strings", "inner")).alias("spots"))
-    segments = texts.join(by_document, "doc_id").mapInPandas(
+    # An outer join, like the one that later applies the spans, so that Spark deals the texts out once for both.
+    segments = texts.join(by_document, "doc_id", "left").mapInPandas(
         lambda b: _cut(b, length), "key bigint, doc_id bigint, start bigint, inner boolean, segment binary")
 
     def marked(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
