@@ -135,6 +135,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits is {max_bits}; the code finds up to {MAX_BITS}")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprints")
+    # The table is small beside its keys: without this, one task would make them all.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def keyed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,7 +151,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             a, b = _near_in_groups(group, rows["print"].to_numpy().view(np.uint64), rows["first_id"].to_numpy(), max_bits)
             yield pd.DataFrame({"a": a, "b": b})
 
-    keys = distinct.mapInPandas(keyed, "key bigint, print bigint, first_id bigint")
+    keys = distinct.repartition(tasks, "print").mapInPandas(keyed, "key bigint, print bigint, first_id bigint")
     links = spread_keys(keys, keys, "print").select("key", "cell", "print", "first_id").mapInPandas(linked, "a bigint, b bigint")
     components = connected_components(links)
     named = distinct.join(components, F.col("first_id") == F.col("node"), "left")
