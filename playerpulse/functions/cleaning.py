@@ -17,6 +17,11 @@ def present(col: str | Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def plain_text(column: str) -> Column:
+    """Lower-case text without white space at its ends, tabs and no-break spaces included."""
+    return F.lower(F.regexp_replace(column, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
 def missing_or_infinite(c: Column) -> Column:
     """True when the value is null, NaN, +inf or -inf."""
     return c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerpulse.functions.cleaning import plain_text
 from playerpulse.plans.scoring import data_dictionary
 from playerpulse.schema import COLUMN_DESCRIPTIONS, PLAYERS_SCHEMA
 from playerpulse.sources.tables import batch_requests_in, players_in, score_requests_in, segment_catalog_in
@@ -13,10 +14,6 @@ from playerpulse.sources.tables import batch_requests_in, players_in, score_requ
 MAX_EDITS = 2
 
 
-def _plain(column: str):
-    return F.lower(F.regexp_replace(column, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
-
-
 def segment_text_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-canonical segment texts of each table, how often they occur and what they most likely mean.
 
@@ -36,7 +33,7 @@ def segment_text_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame
     odd = texts.join(catalog, F.col("segment_text") == F.col("canonical"), "left_anti")
     names = F.array(*[F.lit(r["canonical"]) for r in catalog.orderBy("canonical").collect()])
     near = F.array_min(F.filter(
-        F.transform(names, lambda n: F.struct(F.levenshtein(F.lower(n), _plain("segment_text")).alias("edits"), n.alias("segment"))),
+        F.transform(names, lambda n: F.struct(F.levenshtein(F.lower(n), plain_text("segment_text")).alias("edits"), n.alias("segment"))),
         lambda c: c["edits"] <= MAX_EDITS))
     return odd.select("source", "segment_text", "lines", near["segment"].alias("suggested_segment"))
 
