@@ -213,7 +213,8 @@ def sample_excerpts(docs: DataFrame, per_language: int = EXCERPTS, words: int =
     pick = F.expr("pmod(xxhash64(doc_id, 'excerpt'), 1000000) / 1e6") < F.lit(float(per_language)) / F.col("n")
     split = F.split("text", "\\s+")
     start = F.expr(f"1 + pmod(xxhash64(doc_id, 'place'), greatest(size(words) - {words}, 1))").cast("int")
-    rows = (labelled.join(sizes, "lang").where(pick).withColumn("words", split)
+    # One row per language, as many as the model has columns; a shuffle by language would pile whole texts up in a few tasks.
+    rows = (labelled.join(F.broadcast(sizes), "lang").where(pick).withColumn("words", split)
             .select(F.array_join(F.slice("words", start, words), " ").alias("text"), "lang"))
     return [(r["text"], r["lang"]) for r in sorted(rows.collect())]
 
