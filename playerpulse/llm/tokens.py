@@ -79,10 +79,12 @@ class WordCache:
         return np.split(ids, np.cumsum(counts)[:-1]) if texts else []
 
 
-# Letters and what stands between them: the tokenizer never joins the two, but for
-# contractions and for marks that combine with the character before them.
-_PARTS = re.compile(rb"[a-z\x80-\xff]+|[^a-z\x80-\xff]+")
-_UNDIVIDED = re.compile(rb"['A-Z\xcc\xcd]|<\|")
+# Letters and what stands between them: in ASCII the tokenizer joins the two in contractions only.
+# Other marks may join those beside them or combine with a letter, so such words stay whole.
+_PARTS = re.compile(rb"[a-z]+|[^a-z]+")
+_UNDIVIDED = re.compile(rb"['A-Z\x80-\xff]|<\|")
+# What keeps a text from being lowered: some letters combine with a mark only when they are small.
+_AS_WRITTEN = b"<|", b"\xcc", b"\xcd"
 
 
 @lru_cache(maxsize=2)
@@ -91,7 +93,8 @@ def word_encoder(path: str) -> Callable[[Iterable[str]], list[np.ndarray]]:
 
     White space always ends a token there, so a text's ids are those of its
     words one after the other. Letters A-Z are lowered first, which lets more
-    words share an entry, unless the text may spell a special token.
+    words share an entry, unless the text may spell a special token or has
+    combining marks.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -103,7 +106,7 @@ def word_encoder(path: str) -> Callable[[Iterable[str]], list[np.ndarray]]:
 
     def encode(texts: Iterable[str]) -> list[np.ndarray]:
         data = [t.encode() for t in texts]
-        return cache([(t if b"<|" in t else t.lower()).split() for t in data])
+        return cache([(t if any(mark in t for mark in _AS_WRITTEN) else t.lower()).split() for t in data])
 
     return encode
 

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -50,6 +51,14 @@ def test_length_plan_packs_every_piece_once(docs):
     assert length_packing.pack_documents(docs([])).count() == 0
 
 
+def test_length_plan_holds_the_ids_of_whole_texts(docs):
+    texts = ["hello,”", "end.” “(see", "wort“, x…)", "don’t—it's", "über, ½%", "हिन्दी, İ.", "H\u0331 T\u0308, \u0344", *TEXTS[:5]]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], length_packing.TOKENIZER_FILE))
+    ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, length_packing.END_ID] for t in texts]
+    packed = length_packing.pack_documents(docs(list(enumerate(texts)))).collect()
+    assert {p.doc_id: p.ids_crc32 for p in packed} == {i: zlib.crc32(np.array(v, "<u4")) for i, v in enumerate(ids)}
+
+
 def test_token_matrix_keeps_every_id(docs):
     rows = list(enumerate(TEXTS))
     packed = token_matrix.pack_token_ids(docs(rows), capacity=256).collect()
