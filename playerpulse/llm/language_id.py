@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from playerpulse.llm.tables import slices
 
 UNKNOWN = "und"
+#: A letter of any script; texts without one have no language.
+LETTER = "\\p{L}"
 #: Feature weights per language; features share a weight where their hashes meet.
 TABLE_BITS = 16
 #: Training excerpts per language and their words: the bound of the sample.
 EXCERPTS = 400
 EXCERPT_WORDS = 60
+#: Bounds excerpts in scripts that put no space between words.
+EXCERPT_CHARACTERS = 1200
 EPOCHS = 40
 RATE = 0.1
 DECAY = 1e-4
@@ -208,14 +212,14 @@ def sample_excerpts(docs: DataFrame, per_language: int = EXCERPTS, words: int =
     Documents are picked by a hash of their id and cut at a hashed place; this
     bounded sample is all that the driver receives.
     """
-    labelled = docs.where("lang is not null and text rlike '[A-Za-z]'").select("doc_id", "text", "lang")
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     pick = F.expr("pmod(xxhash64(doc_id, 'excerpt'), 1000000) / 1e6") < F.lit(float(per_language)) / F.col("n")
     split = F.split("text", "\\s+")
     start = F.expr(f"1 + pmod(xxhash64(doc_id, 'place'), greatest(size(words) - {words}, 1))").cast("int")
     # One row per language, as many as the model has columns; a shuffle by language would pile whole texts up in a few tasks.
     rows = (labelled.join(F.broadcast(sizes), "lang").where(pick).withColumn("words", split)
-            .select(F.array_join(F.slice("words", start, words), " ").alias("text"), "lang"))
+            .select(F.substring(F.array_join(F.slice("words", start, words), " "), 1, EXCERPT_CHARACTERS).alias("text"), "lang"))
     return [(r["text"], r["lang"]) for r in sorted(rows.collect())]
 
 
@@ -233,7 +237,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
             found = [_predict(model, rows["text"].tolist()) for rows in slices(batch.to_frame("text"))]
             yield pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang_pred": [], "score": []})
 
-    lettered = F.coalesce(F.col(text).rlike("\\p{L}"), F.lit(False))
+    lettered = F.coalesce(F.col(text).rlike(LETTER), F.lit(False))
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     guess = docs.withColumn("__guess", predict(F.when(lettered, F.col(text)).otherwise("")))

@@ -76,6 +76,20 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     assert language_id.learn_languages(found.where("false").select("doc_id", "text", "lang")) is None
 
 
+def test_languages_without_latin_letters(spark):
+    vocabulary = {"en": "the house with three green doors thing".split(), "ru": "дом с тремя зелёными дверями и окно".split(),
+                  "el": "το σπίτι με τρεις πράσινες πόρτες".split(), "zh": list("這座房子有三扇綠色的門，我們在裡面。")}
+    rng = random.Random(6)
+    say = lambda lang, n: ("" if lang == "zh" else " ").join(rng.choices(vocabulary[lang], k=n))
+    schema = "doc_id bigint, text string, lang string"
+    rows = spark.createDataFrame([(i, say(lang, 30), lang) for i, lang in enumerate([*vocabulary] * 30)], schema)
+    asked = spark.createDataFrame([(i, say(lang, 12), lang) for i, lang in enumerate([*vocabulary] * 5)], schema)
+    for known in (rows, rows.where("lang != 'en'")):
+        found = language_id.identify_languages(asked, language_id.learn_languages(known))
+        taught = {r.lang for r in known.select("lang").distinct().collect()}
+        assert all(r.lang_pred == r.lang for r in found.collect() if r.lang in taught)
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = []
