@@ -22,8 +22,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones among them teach."""
-    judged = language_id.identify_languages(docs, language_id.learn_languages(docs))
+    """Documents in a language that the labelled ones among them teach.
+
+    If none is labelled, no language is known, and every text with a letter stays.
+    """
+    model = language_id.learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(language_id.LETTER))
+    judged = language_id.identify_languages(docs, model)
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(known).select(*docs.columns)
 

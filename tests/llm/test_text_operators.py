@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from playerpulse.llm import language_id, quality_model, quality_rules, simhash, text_repeats
 from playerpulse.llm.run_index import build_index, join_segments, repeated_places
 
@@ -90,6 +91,13 @@ def test_languages_without_latin_letters(spark):
         assert all(r.lang_pred == r.lang for r in found.collect() if r.lang in taught)
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    rows = [(0, "the house", None), (1, "дом", None), (2, "12 — …", None), (3, "", None), (4, None, None), (5, "42", "en")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = []
