@@ -23,6 +23,8 @@ from playerpulse.llm.tables import slices, stored
 
 MATCH_BYTES = 100
 GRAM_BYTES = 16
+#: Low bits that hold a place in a batch of texts, which may be one text of 2 GB.
+PLACE_MASK = 0xFFFFFFFF
 #: Segments of one hash that are indexed together before they are split into cells.
 CELL_ROWS = 20_000
 #: Segments that a task indexes at once.
@@ -64,9 +66,10 @@ def find_segments(texts: list[bytes], length: int = MATCH_BYTES) -> pd.DataFrame
     text = np.repeat(np.arange(len(texts)), strings)
     start = np.arange(len(text)) - np.repeat(np.cumsum(strings) - strings, strings)
     string = np.repeat(np.cumsum(sizes) - sizes, strings) + start
-    # The place in the low bits makes the least value name the first, or the last, of equal grams.
+    # The place in the low bits makes the least value name the first, or the last, of equal grams. As many
+    # bits for every batch let equal strings choose the same gram wherever they are.
     places = np.arange(len(hashes), dtype=np.uint64)
-    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    low = np.uint64(PLACE_MASK)
     first = _sliding_least((hashes & ~low) | places, width)[string] & low
     last = low - (_sliding_least((hashes & ~low) | (low - places), width)[string] & low)
     key = hashes[first]

@@ -169,6 +169,15 @@ def test_run_index_finds_every_repeat():
         assert repeated_places(build_index(text), length).tolist() == want
 
 
+def test_equal_strings_share_a_key_in_batches_of_any_size(monkeypatch):
+    hashes = text_repeats._gram_hashes
+    # Hashes that differ in few bits, as the least ones of a string may.
+    monkeypatch.setattr(text_repeats, "_gram_hashes", lambda data: hashes(data) & np.uint64(0xFFFFF))
+    string, long = random.Random(8).randbytes(150), random.Random(9).randbytes(1 << 20)
+    alone, among = text_repeats.find_segments([string]), text_repeats.find_segments([string, long])
+    assert alone.equals(among[among["text"] == 0])
+
+
 def removed(rows, length=100):
     """Bytes, removed bytes, spans and digest per document, string by string."""
     seen, out = set(), {}
