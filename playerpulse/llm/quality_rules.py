@@ -59,19 +59,16 @@ DEFAULT_RULES = (
 def _repeat_words(words: str, n: str) -> list[tuple[str, str]]:
     """Steps counting the words inside 3-word windows that occur twice or more.
 
-    Each window becomes one long: the high bits of its 64-bit hash above its
-    position. Sorting puts equal windows side by side in O(n log n), where a
-    lookup per window would be quadratic in long repetitive texts.
+    Each window becomes its 64-bit hash and its position. Sorting puts equal
+    windows side by side in O(n log n), where a lookup per window would be
+    quadratic in long repetitive texts.
     """
     return [
-        ("__bits", f"cast(ceil(log2({n} + 2)) as int)"),
-        ("__windows", f"""sort_array(slice(transform({words}, (w, i) -> coalesce(
-            shiftleft(shiftright(xxhash64(w, get({words}, i + 1), get({words}, i + 2)), __bits), __bits) | i,
-            0L)), 1, cast(greatest({n} - 2, 0) as int)))"""),
+        ("__windows", f"""sort_array(slice(transform({words}, (w, i) -> named_struct(
+            'hash', xxhash64(w, get({words}, i + 1), get({words}, i + 2)), 'place', i)),
+            1, cast(greatest({n} - 2, 0) as int)))"""),
         ("__repeated", """transform(filter(__windows, (x, i) ->
-            shiftright(x, __bits) = shiftright(get(__windows, i - 1), __bits)
-            or shiftright(x, __bits) = shiftright(get(__windows, i + 1), __bits)),
-            x -> x & (shiftleft(1L, __bits) - 1))"""),
+            x.hash = get(__windows, i - 1).hash or x.hash = get(__windows, i + 1).hash), x -> x.place)"""),
         ("n_repeat_words", """cast(size(array_distinct(concat(__repeated,
             transform(__repeated, x -> x + 1), transform(__repeated, x -> x + 2)))) as bigint)"""),
     ]

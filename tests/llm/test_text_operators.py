@@ -46,6 +46,13 @@ def test_rules_count_like_a_plain_scan(docs):
     assert quality_rules.apply_quality_rules(docs([])).where("kept").count() == 0
 
 
+def test_windows_with_nearly_equal_hashes_are_no_repeats(docs):
+    # The first 48 bits of the two outer windows' hashes are equal.
+    text = " ".join(["w2488857 x y", *map(str, range(60_000)), "w72942372 x y"])
+    found = quality_rules.apply_quality_rules(docs([(1, text), (2, f"{text} {text}")])).orderBy("doc_id").collect()
+    assert [r.n_repeat_words for r in found] == [0, 2 * 60_006]
+
+
 def test_word_probabilities_equal_the_sum_over_paths(monkeypatch):
     monkeypatch.setattr(language_id, "STRETCH", 3)
     rng = np.random.default_rng(1)
