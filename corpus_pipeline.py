@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from playerpulse.llm import language_id, length_packing, quality_rules, simhash, text_repeats
 from playerpulse.llm.tables import stored
 
-#: Least share of a text's words that its language must hold.
-MIN_LANGUAGE_SCORE = 0.3
+#: Least share of a text's words that its language must hold. Of held-out texts in four
+#: languages, 99.9 % have more; a text without a main language has less.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -105,6 +105,18 @@ def test_unlabelled_texts_with_letters_stay(spark):
     assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
 
 
+def test_texts_without_a_main_language_go(spark):
+    vocabulary = {"en": "the house with three green doors thing", "de": "das schöne Haus nicht über zwei Straßen",
+                  "es": "la casa tiene puertas verdes pero pequeñas"}
+    rng = random.Random(7)
+    say = lambda lang, n: " ".join(rng.choices(vocabulary[lang].split(), k=n))
+    rows = [(i, say(lang, 30), lang) for i, lang in enumerate([*vocabulary] * 40)]
+    mixed = [(1000, f"{say('en', 24)} {say('de', 20)} {say('es', 20)}", None)]
+    table = spark.createDataFrame(rows + mixed, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(120))
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = []
