@@ -23,8 +23,8 @@ MIN_COSINE = 0.98
 BLOCKS = 4
 CODE_WORDS = 64
 #: Code words kept per block while decoding, and caps that each vector enters.
-LIST_SIZE = 5
-CAPS = 16
+LIST_SIZE = 8
+CAPS = 32
 SEED = 11
 CELL_ROWS = 2_000
 

@@ -99,6 +99,18 @@ def test_pieces_take_the_cheapest_path_and_decode_back(docs):
     assert all(r.restored and r.n_ids == len(r.ids) for r in found) and len(found) == len(TEXTS)
 
 
+def test_vectors_at_the_limit_share_a_cap():
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(size=(2, 10_000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = rng.uniform(0.98, 0.985, (10_000, 1))
+    filters = vector_links.CapFilters(64)
+    x, y = filters.caps(a), filters.caps(cosine * a + np.sqrt(1 - cosine**2) * b)
+    assert (x[:, :, None] == y[:, None, :]).any(axis=(1, 2)).mean() > 0.999
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(12, 24))
