@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import language_id, length_packing, pieces, quality_model, quality_rules, simhash, text_repeats, token_matrix, vector_links, warc
+from playerpulse.llm import (
+    language_id,
+    length_packing,
+    pieces,
+    quality_model,
+    quality_rules,
+    simhash,
+    text_repeats,
+    token_alignment,
+    token_matrix,
+    toxicity,
+    vector_links,
+    warc,
+)
 from playerpulse.session import work_folder
 
 
@@ -80,3 +93,23 @@ def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that long repeats take up in every document, and a digest of the rest."""
     return text_repeats.measure_repeats(_table(spark, data_dir, "documents"))
+
+
+def rate_documents_by_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; fold 2 of 4 is held out of the training."""
+    held_out = _fold(4) == 2
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    rated = toxicity.rate_toxicity(docs, toxicity.learn_toxicity(docs, labels))
+    return rated.select("doc_id", "held_out", "score", "predicted", "passages")
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual the matches are.
+
+    The groups of matching tokens are given by their SHA-256.
+    """
+    aligned = token_alignment.align_documents(_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
