@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from playerpulse.llm.tokens import WordCache, ragged
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Texts of about so many characters in all are aligned together.
+SLICE_CHARACTERS = 1 << 18
 #: At most this many id pairs are broadcast: those that make up more than one in as many links.
 BROADCAST_PAIRS = 100_000
 
@@ -33,6 +36,12 @@ ALIGNED_SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, group
 # Texts in which white space may join its neighbours, or that hold the marks used below.
 _RARE_SPACE = re.compile("[\x00\x01\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
+#: Marks the ids of side b where those of both sides stand together.
+_SIDE_B = 1 << 24
+
+#: Ids of each of many parts of texts.
+Encoder = Callable[[list[str]], list[list[int]]]
+
 
 class _Bytes:
     """Byte strings by number, for looking up many at a time."""
@@ -63,13 +72,7 @@ def _spelled(unit: str) -> str:
     return "\n" + unit[1:] if unit[:1] == "\1" else " " + unit.removeprefix("\0")
 
 
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter((i for part in ids for i in part), np.uint32, sizes.sum()), sizes
-
-
-@lru_cache(maxsize=2)
-def byte_side(path: str) -> tuple[WordCache, _Bytes]:
+def byte_side(path: str) -> tuple[Encoder, _Bytes]:
     """Encoder of a byte-level tokenizer file, and the bytes of each id."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -83,12 +86,11 @@ def byte_side(path: str) -> tuple[WordCache, _Bytes]:
     texts = [b""] * (1 + max(tokenizer.get_vocab().values()))
     for token, i in vocabulary.items():
         texts[i] = bytes(spelled.get(c, 0) for c in token)
-    return WordCache(lambda new: _flat([e.ids for e in tokenizer.encode_batch_fast(
-        [_spelled(u) for u in new], add_special_tokens=False)])), _Bytes(texts)
+    return lambda units: [e.ids for e in tokenizer.encode_batch_fast(
+        [_spelled(u) for u in units], add_special_tokens=False)], _Bytes(texts)
 
 
-@lru_cache(maxsize=2)
-def piece_side(path: str) -> tuple[WordCache, _Bytes]:
+def piece_side(path: str) -> tuple[Encoder, _Bytes]:
     """Encoder of a SentencePiece model that puts a space in front of texts, and the bytes of each id."""
     from sentencepiece import SentencePieceProcessor
 
@@ -96,12 +98,12 @@ def piece_side(path: str) -> tuple[WordCache, _Bytes]:
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     texts = [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
-    def encode(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = model.encode([_spelled(u).removeprefix(" ") for u in new], num_threads=1)
+    def encode(units: list[str]) -> list[list[int]]:
+        ids = model.encode([_spelled(u).removeprefix(" ") for u in units], num_threads=1)
         # A part after a line end has no space of its own.
-        return _flat([i[1:] if u[:1] == "\1" else i for u, i in zip(new, ids, strict=True)])
+        return [i[1:] if u[:1] == "\1" else i for u, i in zip(units, ids, strict=True)]
 
-    return WordCache(encode), _Bytes(texts)
+    return encode, _Bytes(texts)
 
 
 def _ends_in_common(a_ends: np.ndarray, a_docs: np.ndarray, b_ends: np.ndarray, b_docs: np.ndarray) -> np.ndarray:
@@ -132,34 +134,45 @@ def _pairs(group: list[np.ndarray], ids: list[np.ndarray], doc_of: np.ndarray) -
     return doc[new], a_id[new], b_id[new], np.add.reduceat(n, new) if len(new) else n
 
 
+@lru_cache(maxsize=1)
+def aligner(byte_tokenizer: str, piece_model: str) -> Aligner:
+    """The worker's aligner for two tokenizer files."""
+    return Aligner(byte_side(byte_tokenizer), piece_side(piece_model))
+
+
 class Aligner:
     """Aligns texts by two tokenizers, each an encoder with the bytes of its ids."""
 
-    def __init__(self, a: tuple[WordCache, _Bytes], b: tuple[WordCache, _Bytes]):
-        self._sides = a, b
+    def __init__(self, a: tuple[Encoder, _Bytes], b: tuple[Encoder, _Bytes]):
+        self._spelled = a[1], b[1]
+
+        def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            both = [(left, right) for left, right in zip(a[0](units), b[0](units), strict=True)]
+            sizes = np.fromiter((len(left) + len(right) for left, right in both), np.int64, len(both))
+            ids = (i for left, right in both for i in chain(left, map(_SIDE_B.__or__, right)))
+            return np.fromiter(ids, np.uint32, sizes.sum()), sizes
+
+        self._cache = WordCache(encode)
         # Every id as a decimal number with the mark that can follow it.
-        self._numbers = _Bytes(f"{i}{mark}".encode() for i in range(max(len(s[1].sizes) for s in self._sides)) for mark in ",|;")
+        self._numbers = _Bytes(f"{i}{mark}".encode() for i in range(max(len(s.sizes) for s in self._spelled)) for mark in ",|;")
 
     def align(self, texts: list[str]) -> pd.DataFrame:
         """One row per text: numbers of tokens and groups, the groups as text, and the linked id pairs."""
-        units = [_units(t) if t else [] for t in texts]
-        sides, same = [], np.array([bool(t) for t in texts], bool)
-        for cache, spelled in self._sides:
-            ids, counts = cache.joined(units)
-            ids = ids.astype(np.int64)
-            sides.append((ids, counts, spelled.sizes[ids]))
-            data, at = spelled.joined(ids), 0
-            sizes = np.bincount(np.repeat(np.arange(len(texts)), counts), sides[-1][2], len(texts)).astype(np.int64)
-            for row, (text, size) in enumerate(zip(texts, sizes.tolist(), strict=True)):
-                same[row] &= data[at: at + size] == b" " + text.encode()
-                at += size
-        ids, docs, ends = [], [], []
-        for own, counts, sizes in sides:
-            doc = np.repeat(np.arange(len(texts)), counts)
-            kept = same[doc]
-            ids.append(own[kept])
-            docs.append(doc[kept])
-            ends.append(np.cumsum(sizes[kept]))
+        encoded, counts = self._cache.joined([_units(t) if t else [] for t in texts])
+        owner, of_b = np.repeat(np.arange(len(texts)), counts), encoded >= _SIDE_B
+        ids = [encoded[~of_b].astype(np.int64), (encoded[of_b] - _SIDE_B).astype(np.int64)]
+        docs = [owner[~of_b], owner[of_b]]
+        sizes = [spelled.sizes[i] for spelled, i in zip(self._spelled, ids, strict=True)]
+        same = np.array([bool(t) for t in texts], bool)
+        for side, spelled in enumerate(self._spelled):
+            data, at = spelled.joined(ids[side]), 0
+            ends = np.cumsum(np.bincount(docs[side], sizes[side], len(texts)).astype(np.int64)).tolist()
+            for row, (text, end) in enumerate(zip(texts, ends, strict=True)):
+                same[row] &= data[at:end] == b" " + text.encode()
+                at = end
+        kept = [same[d] for d in docs]
+        ids, docs, sizes = ([part[k] for part, k in zip(parts, kept, strict=True)] for parts in (ids, docs, sizes))
+        ends = [np.cumsum(s) for s in sizes]
         common = _ends_in_common(ends[0], docs[0], ends[1], docs[1])
         group = [np.searchsorted(common, e) for e in ends]
         sizes = [np.bincount(g, minlength=len(common)) for g in group]
@@ -199,9 +212,8 @@ def align_documents(docs: DataFrame, byte_tokenizer: str | None = None, piece_mo
     paths = byte_tokenizer or os.path.join(folder, BYTE_TOKENIZER), piece_model or os.path.join(folder, PIECE_MODEL)
 
     def align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(byte_side(paths[0]), piece_side(paths[1]))
-        for rows in (s for batch in batches for s in slices(batch)):
-            found = aligner.align(rows["text"].fillna("").tolist())
+        for rows in (s for batch in batches for s in slices(batch, characters=SLICE_CHARACTERS)):
+            found = aligner(*paths).align(rows["text"].fillna("").tolist())
             found.insert(0, "doc_id", rows["doc_id"].to_numpy())
             yield found
 
