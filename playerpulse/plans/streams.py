@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.plans.training import load_models
 from playerpulse.session import work_folder
-from playerpulse.sources.tables import table_files
+from playerpulse.sources.tables import players_in, table_files
 from playerpulse.streaming import requests as rq
+from playerpulse.streaming import silence
 
 REQUEST_FILE = "score_requests.parquet"
 
@@ -69,3 +70,10 @@ def stream_risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = rq.read_batches(spark, paths.output("updates"), PARTIALS_SCHEMA, keep_batch=True)
     # Null segments and anonymous players are groups of their own.
     return rq.tier_counts(rq.latest_rows(updates, ["segment", "risk_level", "player_id"]))
+
+
+def silent_player_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each known player reached a week without a login, as the request stream told it."""
+    paths = rq.StreamPaths(work_folder(spark, "silence-alerts"))
+    silence.start_silence_alerts(_stream(spark, data_dir), players_in(spark, data_dir), paths).awaitTermination()
+    return rq.read_batches(spark, paths.output("alerts"), silence.ALERT_SCHEMA)
