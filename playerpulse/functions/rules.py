@@ -49,6 +49,11 @@ def segment_lookup(mapping: dict[str, float]) -> Column:
     return out.otherwise(F.lit(None).cast("double"))
 
 
+def _count(value: Column) -> Column:
+    """A whole number as int; one too large in either direction becomes the nearest int."""
+    return clip(value, -(2**31), 2**31 - 1).cast("int")
+
+
 def derived_achievement_count(rate: Column | None = None) -> Column:
     rate = segment_lookup(SEGMENT_ACHIEVEMENT_RATE) if rate is None else rate
     return F.floor(rate * F.lit(150.0)).cast("int")
@@ -56,7 +61,7 @@ def derived_achievement_count(rate: Column | None = None) -> Column:
 
 def derived_level_reached() -> Column:
     hours = m("hours")
-    return smaller(F.floor(hours / F.lit(2.0)).cast("double"), 100.0).cast("int")
+    return _count(smaller(F.floor(hours / F.lit(2.0)).cast("double"), 100.0))
 
 
 def derived_purchases_count() -> Column:
@@ -64,7 +69,7 @@ def derived_purchases_count() -> Column:
     return (
         F.when(spend.isNull(), F.lit(None).cast("int"))
         .when(spend == F.lit(0.0), F.lit(0))
-        .otherwise(larger(F.floor(spend / F.lit(15.0)).cast("double"), 1.0).cast("int"))
+        .otherwise(_count(larger(F.floor(spend / F.lit(15.0)).cast("double"), 1.0)))
     )
 
 

@@ -89,10 +89,10 @@ def test_auc_null_with_one_class(spark):
 def test_sweep_matches_single_threshold(spark):
     rnd = random.Random(3)
     df = scored(spark, [(rnd.randint(0, 1), rnd.random()) for _ in range(500)])
-    sweep = ev.threshold_sweep(df).where(F.col("threshold") == 0.5).first()
+    sweep = ev.threshold_sweep(df).where("horizon = '7day'").where(F.col("threshold") == 0.5).first()
     c = ev.confusion_matrix(df).where("horizon = '7day'").first()
     assert (sweep.tn, sweep.fp, sweep.fn, sweep.tp) == (c.tn, c.fp, c.fn, c.tp)
-    attempts = [r.tp + r.fp for r in ev.threshold_sweep(df).orderBy("threshold").collect()]
+    attempts = [r.tp + r.fp for r in ev.threshold_sweep(df).where("horizon = '7day'").orderBy("threshold").collect()]
     assert attempts == sorted(attempts, reverse=True)
 
 
