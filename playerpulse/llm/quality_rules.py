@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 SPACE = "[ \\t-\\r]+"
 SYMBOLS = "#*$%&|<>"
+SHORT_WORD = 4
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+STOP_WORD_PERCENT = 2
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish. In other languages the short words
+# that a text repeats take their place: function words are short and recur in any prose.
 STOP_WORDS = """
 the of and to in is that was for on with as it by be are this at from or an have not
 der die und das den von zu mit sich des auf für im dem nicht ein eine als auch es an
@@ -44,14 +47,14 @@ class Rule:
 RATIOS = {
     "mean_word_length": "try_divide(word_chars, n_words)",
     "symbol_ratio": "try_divide(n_symbols, n_words)",
-    "stop_word_ratio": "try_divide(n_stop_words, n_words)",
+    "stop_word_ratio": "try_divide(greatest(n_stop_words, n_short_repeats), n_words)",
     "duplicate_line_ratio": "try_divide(n_dup_lines, n_lines)",
 }
 
 DEFAULT_RULES = (
     Rule("word_length", "mean_word_length", 2.0, 15.0),
     Rule("symbols", "symbol_ratio", high=0.1),
-    Rule("stop_words", "stop_word_ratio", low=0.02),
+    Rule("stop_words", "stop_word_ratio", low=STOP_WORD_PERCENT / 100),
     Rule("duplicate_lines", "duplicate_line_ratio", high=0.5),
 )
 
@@ -77,8 +80,10 @@ def _repeat_words(words: str, n: str) -> list[tuple[str, str]]:
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the counts of its whole texts; a null text counts as empty.
 
-    Adds n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words
-    and n_stop_words, replacing columns of these names.
+    Adds n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words,
+    n_stop_words and n_short_repeats, replacing columns of these names.
+    ``n_short_repeats`` counts words of up to four letters that stand in the text
+    before; it is only needed, and else 0, where there are few stop words.
     """
     stops = ", ".join(f"'{w}'" for w in sorted(set(STOP_WORDS)))
     steps = [
@@ -90,7 +95,10 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         ("n_symbols", f"cast(length(__text) - length(translate(__text, '{SYMBOLS}', '')) as bigint)"),
         ("n_lines", "cast(size(__lines) as bigint)"),
         ("n_dup_lines", "cast(size(__lines) - size(array_distinct(__lines)) as bigint)"),
-        ("n_stop_words", f"cast(size(filter(__words, w -> w in ({stops}))) as bigint)"),
+        ("n_stop_words", f"cast(size(filter(__words, w -> lower(w) in ({stops}))) as bigint)"),
+        ("__short", f"""if(100 * n_stop_words >= {STOP_WORD_PERCENT} * n_words, array(),
+            filter(__words, w -> length(w) <= {SHORT_WORD} and w rlike '^\\\\p{{L}}+$'))"""),
+        ("n_short_repeats", "cast(size(__short) - size(array_distinct(__short)) as bigint)"),
         *_repeat_words("__words", "n_words"),
     ]
     measured = reduce(lambda df, s: df.withColumn(s[0], F.expr(s[1])), steps, docs)
