@@ -129,9 +129,11 @@ def mark_repeats(rows: pd.DataFrame, length: int = MATCH_BYTES) -> pd.DataFrame:
 
     Equal segments enter the index once, at their first place; the others are
     repeats from end to end. A segment that is then alone with its hash can only
-    match itself, and is indexed if ``inner`` says that it may.
+    match itself, and is indexed if ``inner`` says that it may. Rows of one place
+    come from repeated rows of the input and count once.
     """
     rows = rows.sort_values(["doc_id", "start"])
+    rows = rows[~rows.duplicated(["key", "doc_id", "start"])]
     copy = rows["segment"].duplicated().to_numpy()
     doc_id, start, size = rows["doc_id"].to_numpy(), rows["start"].to_numpy(), rows["segment"].str.len().to_numpy()
     indexed = np.flatnonzero(~copy)
@@ -154,12 +156,19 @@ def find_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
 
     A span covers strings of ``length`` bytes that also start earlier: in a
     document with a smaller doc_id, or before in the same one. Spans may touch or
-    overlap. doc_id must be unique.
+    overlap. Equal rows are one document, so they do not repeat each other. If rows
+    share a doc_id but not the text, it is unknown which came first: they have no
+    spans and make nothing else a repeat.
     """
     texts = docs.select("doc_id", "text")
+    digest = F.xxhash64("text")
+    versions = texts.groupBy("doc_id").agg(F.min(digest).alias("one"), F.max(digest).alias("other"))
+    mixed = stored(versions.where("one != other").select("doc_id"), "documents-of-many-texts")
+    if not mixed.isEmpty():
+        texts = texts.join(mixed, "doc_id", "left_anti")
     spots = texts.mapInPandas(lambda b: _spots(b, length), f"{SPOT_SCHEMA}, known boolean, dealt bigint")
     spots = stored(spots.repartition("dealt").sortWithinPartitions("key").mapInPandas(_repeated, SPOT_SCHEMA), "repeats")
-    by_document = spots.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "strings", "inner")).alias("spots"))
+    by_document = spots.groupBy("doc_id").agg(F.collect_set(F.struct("key", "start", "strings", "inner")).alias("spots"))
     # An outer join, like the one that later applies the spans, so that Spark deals the texts out once for both.
     segments = texts.join(by_document, "doc_id", "left").mapInPandas(
         lambda b: _cut(b, length), "key bigint, doc_id bigint, start bigint, inner boolean, segment binary")
