@@ -6,8 +6,10 @@ falls back to its bytes. Composing the transducer with a text gives a lattice
 whose path of least total weight (tropical semiring) is the encoding.
 
 Weights are the model's piece scores with the sign turned. For a unigram model
-this is the library's own best encoding. A BPE model's scores are merge ranks:
-its cheapest path is made of the same pieces but need not follow merge order.
+this is the best encoding. A BPE model's scores are merge ranks, and its encoding
+is what merging in their order leaves. There, two pieces may follow each other
+only if merging their joined text gives the same two; any other step has an
+infinite weight. One path then remains at every place, the model's own.
 """
 
 from __future__ import annotations
@@ -31,15 +33,61 @@ FALLBACK_COST = 10.0
 _CHARACTER_BITS = 21
 #: Marks an id that stands for a character without a piece.
 _FALLBACK = 1 << 24
+_ID_BITS = 25
 
 ID_SCHEMA = "doc_id bigint, n_ids int, ids array<int>, restored boolean"
 
 
+#: The start of a word, in the place of a preceding id.
+_START = -1
+#: Pairs of ids whose verdict a worker remembers.
+KNOWN_PAIRS = 2_000_000
+
+
+class _Neighbours(dict):
+    """Whether a piece may follow another, or begin a word, worked out once per pair from the merge ranks."""
+
+    def __init__(self, pieces: dict[int, tuple[str, float]]):
+        super().__init__()
+        self._texts = {i: text for i, (text, _) in pieces.items()}
+        self._ranks = {text: weight for text, weight in pieces.values()}
+
+    def merged(self, text: str) -> list[str]:
+        """``text`` after all merges: again and again the two neighbours of least rank, the first of equal ones."""
+        parts = list(text)
+        while len(parts) > 1:
+            ranks = [self._ranks.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+            least = min(ranks)
+            if least == np.inf:
+                break
+            at = ranks.index(least)
+            parts[at: at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def _text(self, i: int) -> str:
+        return chr(i - _FALLBACK) if i >= _FALLBACK else self._texts[i]
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= KNOWN_PAIRS:
+            self.clear()
+        before, after = (pair >> _ID_BITS) + _START, pair & (1 << _ID_BITS) - 1
+        texts = [self._text(i) for i in (before, after) if i != _START]
+        self[pair] = fits = self.merged("".join(texts)) == texts
+        return fits
+
+    def fit(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The verdict of each pair of ids."""
+        pairs, places = np.unique((before - _START) << _ID_BITS | after, return_inverse=True)
+        return np.fromiter(map(self.__getitem__, pairs.tolist()), bool, len(pairs))[places]
+
+
 class PieceTransducer:
     """The compiled model: trie transitions, what each state emits, and the bytes of each id."""
 
-    def __init__(self, pieces: dict[int, tuple[str, float]], byte_ids: list[int], controls: Iterable[int] = ()):
-        """``pieces``: text and weight by id; ``byte_ids``: the ids of bytes 0 to 255."""
+    def __init__(self, pieces: dict[int, tuple[str, float]], byte_ids: list[int], controls: Iterable[int] = (),
+                 merges: bool = False):
+        """``pieces``: text and weight by id; ``byte_ids``: the ids of bytes 0 to 255; ``merges``: weights are merge ranks."""
+        self._neighbours = _Neighbours(pieces) if merges else None
         texts = [text for text, _ in pieces.values()]
         #: Whether every path can be cut before a space that follows another character, and at line ends.
         self.divisible = not any(SPACE in text.lstrip(SPACE) or "\n" in text for text in texts)
@@ -95,22 +143,26 @@ class PieceTransducer:
         end = np.cumsum(size)
         begin = end - size
         source, target, emitted, weight = self._lattice(characters, np.repeat(end, size))
-        # Place 0 of each word, then place 1, ...: all edges that leave a place see its final cost.
-        place = source - np.repeat(begin, size)[source]
+        # All edges that end at place 1 of a word, then those at place 2, ...: each finds its start's final cost.
+        place = target - np.repeat(begin, size)[source]
         order = np.argsort(place, kind="stable")
         source, target, emitted, weight = source[order], target[order], emitted[order], weight[order]
         # Words share no place: a word's end is kept apart from the next one's start.
-        word = np.repeat(np.arange(len(words)), size)
-        shift = word[source]
+        shift = np.repeat(np.arange(len(words)), size)[source]
         source, target = source + shift, target + shift
-        cost, edge = np.full(len(characters) + len(words), np.inf), np.zeros(len(characters) + len(words), np.int64)
+        places = len(characters) + len(words)
+        cost, edge, last = np.full(places, np.inf), np.zeros(places, np.int64), np.full(places, _START)
         cost[begin + np.arange(len(words))] = 0
-        bounds = np.searchsorted(place[order], np.arange(size.max(initial=0) + 1))
+        bounds = np.searchsorted(place[order], np.arange(1, size.max(initial=0) + 2))
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            through = cost[source[a:b]] + weight[a:b]
-            better = np.flatnonzero(through < cost[target[a:b]])
-            cost[target[a:b][better]] = through[better]
-            edge[target[a:b][better]] = a + better
+            a, to = np.arange(a, b), target[a:b]
+            through = cost[source[a]] + weight[a]
+            open_ = np.flatnonzero(np.isfinite(through))
+            if self._neighbours is not None:
+                open_ = open_[self._neighbours.fit(last[source[a[open_]]], emitted[a[open_]])]
+            by_cost = open_[np.lexsort((through[open_], to[open_]))]
+            best = by_cost[np.flatnonzero(np.diff(to[by_cost], prepend=-1))]
+            cost[to[best]], edge[to[best]], last[to[best]] = through[best], a[best], emitted[a[best]]
         first, here = begin + np.arange(len(words)), end + np.arange(len(words))
         live, taken = np.flatnonzero(size), []
         here = here[live]
@@ -158,8 +210,10 @@ def compile_model(path: str) -> PieceTransducer:
     if len(byte_ids) != 256 or model.decode(model.encode(probe)) != probe:
         raise ValueError(f"{path}: a model with byte pieces and without character rewriting is needed")
     skipped = {*controls, *byte_ids.values()}
-    return PieceTransducer({i: (model.id_to_piece(i), -model.get_score(i)) for i in ids if i not in skipped},
-                           [byte_ids[b] for b in range(256)], controls)
+    pieces = {i: (model.id_to_piece(i), -model.get_score(i)) for i in ids if i not in skipped}
+    # Only merge ranks are whole numbers throughout.
+    merges = all(weight == int(weight) for _, weight in pieces.values())
+    return PieceTransducer(pieces, [byte_ids[b] for b in range(256)], controls, merges)
 
 
 # Texts with more than one space between words, or with the marks used below.
