@@ -17,9 +17,14 @@ from playerpulse.llm.tables import stored
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``docs`` with whole rows in one column beside the text, so that no operator's columns replace theirs."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.apply_quality_rules(docs).where("kept").select(*docs.columns)
+    return quality_rules.apply_quality_rules(_wrapped(docs)).where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,9 +35,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language_id.learn_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(language_id.LETTER))
-    judged = language_id.identify_languages(docs, model)
+    judged = language_id.identify_languages(_wrapped(docs), model)
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(known).select(*docs.columns)
+    return judged.where(known).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +49,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages that stand in an earlier one."""
     cut = text_repeats.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
