@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from playerpulse.llm import length_packing, pieces, token_matrix, vector_links, warc
@@ -99,6 +100,16 @@ def test_pieces_take_the_cheapest_path_and_decode_back(docs):
     assert all(r.restored and r.n_ids == len(r.ids) for r in found) and len(found) == len(TEXTS)
 
 
+def test_pieces_are_the_models_own(docs, data_root):
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    texts = [*TEXTS, "ARE!! Unbelievable tokenizations", "aaaaaaaaaaa", "x\n\nnaïve\t—  “q”", "\n", "▁x ", "日本語 🙂 <0x0A> </s>"]
+    found = {r.doc_id: r.ids for r in pieces.encode_documents(docs(list(enumerate(texts)))).collect()}
+    assert [found[i] for i in range(len(texts))] == [model.encode(t or "") for t in texts]
+    table = docs([]).sparkSession.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text")
+    expected = sorted((r.doc_id, model.encode(r.text or "")) for r in table.collect())
+    assert sorted((r.doc_id, r.ids) for r in pieces.encode_documents(table).collect()) == expected
+
+
 def test_vectors_at_the_limit_share_a_cap():
     rng = np.random.default_rng(3)
     a, b = rng.normal(size=(2, 10_000, 64))

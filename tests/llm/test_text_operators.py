@@ -222,3 +222,61 @@ def test_repeats_equal_a_search_string_by_string(docs, monkeypatch):
     cut = text_repeats.remove_repeats(docs(rows))
     assert cut.columns == ["doc_id", "text", "key"] and cut.count() == len(rows)
     assert text_repeats.measure_repeats(docs([])).count() == 0
+
+
+# Plain prose, each text written for this test.
+PROSE = {
+    "Russian": "Утром мы вышли из дома и пошли к реке. На берегу никого не было, и вода была очень холодной. Мой брат сказал, "
+               "что летом он купался здесь каждый день, но я ему не поверил. Потом мы сели на старую лодку и долго смотрели на "
+               "другой берег, где в тумане стояла маленькая белая церковь и паслись на лугу коровы. К обеду мы вернулись домой.",
+    "Greek": "Το πρωί βγήκαμε από το σπίτι και πήγαμε στο ποτάμι. Στην όχθη δεν ήταν κανείς και το νερό ήταν πολύ κρύο. Ο αδελφός "
+             "μου είπε ότι το καλοκαίρι κολυμπούσε εδώ κάθε μέρα, αλλά δεν τον πίστεψα. Μετά καθίσαμε σε μια παλιά βάρκα και "
+             "κοιτάζαμε για ώρα την άλλη όχθη, όπου στην ομίχλη φαινόταν μια μικρή άσπρη εκκλησία και το λιβάδι με τα ζώα.",
+    "Polish": "Rano wyszliśmy z domu i poszliśmy nad rzekę. Na brzegu nie było nikogo, a woda była bardzo zimna. Mój brat mówił, "
+              "że latem kąpał się tu codziennie, ale ja mu nie uwierzyłem. Potem usiedliśmy na starej łodzi i długo patrzyliśmy "
+              "na drugi brzeg, gdzie we mgle stał mały biały kościół, a na łące pasły się krowy. Na obiad wróciliśmy do domu.",
+    "capitals": "IN THE MORNING WE LEFT THE HOUSE AND WALKED TO THE RIVER. NOBODY WAS ON THE BANK AND THE WATER WAS VERY COLD. MY "
+                "BROTHER SAID THAT HE SWAM HERE EVERY DAY IN SUMMER BUT I DID NOT BELIEVE HIM. THEN WE SAT IN AN OLD BOAT AND "
+                "LOOKED AT THE OTHER BANK WHERE A SMALL WHITE CHURCH STOOD IN THE MIST. WE WERE HOME AGAIN FOR LUNCH.",
+}
+
+
+def test_prose_of_any_language_stays_and_junk_goes(docs):
+    rng = random.Random(12)
+    junk = [" ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randint(6, 12))) for _ in range(80)),
+            " ".join(f"{w}***" for w in rng.choices(WORDS, k=80)), " ".join(["buy now cheap"] * 40)]
+    texts = [*PROSE.values(), *junk]
+    kept = {r.doc_id for r in quality_rules.apply_quality_rules(docs(list(enumerate(texts)))).where("kept").collect()}
+    assert kept == set(range(len(PROSE)))
+
+
+def test_repeated_rows_are_no_copies_of_each_other(docs):
+    one, two, three = (" ".join(random.Random(s).choices("abcdefgh", k=200)) for s in (1, 2, 3))
+    rows = [(1, one), (1, one), (2, "x" + one), (3, two), (3, two + "!"), (4, two), (5, three + three), (5, three + three)]
+    left = sorted((r.doc_id, r.text) for r in text_repeats.remove_repeats(docs(rows)).collect())
+    # Texts that share an id stay, and do not count as earlier.
+    assert left == [(1, one), (1, one), (2, "x"), (3, two), (3, two + "!"), (4, two), (5, three), (5, three)]
+
+
+def test_pipeline_keeps_the_columns_of_its_input(spark, scratch):
+    rng = random.Random(13)
+    vocabulary = [a + b for a in "river stone light house green door north quick winter".split() for b in "s ed ing er ly ful ness y".split()]
+
+    def prose(n=120):
+        return " ".join(rng.choice(vocabulary + ["the", "of", "and", "to"] * 4) for _ in range(n))
+
+    shared = prose(60)
+    texts = [prose() for _ in range(20)] + ["too short", None, "# # # " * 40]
+    texts += [texts[0], texts[1], f"{prose()} {shared} {prose()}", f"{prose()} {shared} {prose()}"]
+    table = spark.createDataFrame([(i, t, "en", "mine", -1, "mine", 0.5, "own") for i, t in enumerate(texts)],
+                                  "doc_id bigint, text string, lang string, kept string, n_words int, lang_pred string, score double, row string")
+    docs = table
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.schema.names == table.columns, name
+        assert docs.select("kept", "n_words", "lang_pred", "score", "row").distinct().collect() == [("mine", -1, "mine", 0.5, "own")]
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert set(left) == {*range(20), 25, 26} and shared in left[25] and shared not in left[26]
+    table.write.parquet(f"{scratch}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch)
+    assert {r.doc_id for r in packed.collect()} == set(left)
