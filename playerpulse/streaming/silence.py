@@ -28,22 +28,25 @@ _DAYS_SCHEMA = "player_id string, alert bigint, idle_days bigint"
 
 
 def login_reports(stream: DataFrame) -> DataFrame:
-    """player_id, the day of arrival and the last login's day that valid requests report, as days since 1970.
+    """player_id, time of arrival and the last login's day (counted from 1970) that valid requests report.
 
     Equal reports within a batch of lines are merged before they are shuffled, so
-    an account that sends very many requests stays small. Lines are dropped here
-    and not by a filter, which would hide their arrival times from the watermark.
+    an account that sends very many requests stays small. A row without a player
+    carries each batch's latest arrival, so that invalid requests move the
+    watermark too.
     """
-    day = F.unix_date(F.to_date("received_at")).cast("bigint")
-    told = stream.withWatermark("received_at", "0 seconds").select(
-        "player_id", day.alias("day"), (day - F.col("days_since_last_login")).alias("login"), (F.size(record_errors()) == 0).alias("valid"))
+    login = F.unix_date(F.to_date("received_at")) - F.col("days_since_last_login")
+    told = stream.select("player_id", "received_at", login.cast("bigint").alias("login"), (F.size(record_errors()) == 0).alias("valid"))
 
     def merge(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             valid = batch[batch["valid"] & batch["player_id"].notna()]
-            yield valid.groupby(["player_id", "login"], as_index=False)["day"].min()
+            yield valid.groupby(["player_id", "login"], as_index=False)["received_at"].min()
+            yield pd.DataFrame({"player_id": [None], "login": [0], "received_at": [batch["received_at"].max()]})
 
-    return told.mapInPandas(merge, "player_id string, login bigint, day bigint")
+    reports = told.mapInPandas(merge, "player_id string, login bigint, received_at timestamp")
+    # Rows as old as the watermark would be dropped, and the next batch may begin at this one's last time.
+    return reports.withWatermark("received_at", "1 millisecond")
 
 
 def follow_player(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -54,27 +57,31 @@ def follow_player(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         due.append((key[0], alert, alert - login))
         told = True
     else:
-        reports = pd.concat(batches).sort_values(["day", "login"], ascending=[True, False])
+        reports = pd.concat(batches)
+        reports["day"] = reports["received_at"].astype("datetime64[ms]").astype("int64") // DAY_MS
+        reports = reports.sort_values(["day", "login"], ascending=[True, False])
         for day, reported in zip(reports["day"].tolist(), reports["login"].tolist(), strict=True):
             if not told and alert < day:
                 due.append((key[0], alert, alert - login))
                 told = True
             if login is None or reported > login:
                 login, alert, told = reported, max(reported + SILENT_DAYS, day), False
-        # The stream may already have passed the alert's day.
-        if not told and (alert + 1) * DAY_MS <= state.getCurrentWatermarkMs():
-            due.append((key[0], alert, alert - login))
-            told = True
+    # A timer fires when the watermark, 1 ms behind the latest arrival, is beyond it: once the next day has begun.
+    timer = (alert + 1) * DAY_MS - 2
+    if not told and timer < state.getCurrentWatermarkMs():
+        due.append((key[0], alert, alert - login))
+        told = True
     state.update((login, alert, told))
     if not told:
-        # A timer fires when the watermark is beyond its time: here, once a request of the next day has arrived.
-        state.setTimeoutTimestamp((alert + 1) * DAY_MS - 1)
+        state.setTimeoutTimestamp(timer)
     yield pd.DataFrame(due, columns=["player_id", "alert", "idle_days"])
 
 
 def silent_players(stream: DataFrame, players: DataFrame) -> DataFrame:
     """The stream of alerts for players who occur in ``players``, exact text."""
-    reports = login_reports(stream).join(players.select("player_id").distinct(), "player_id", "left_semi")
+    known = players.select(F.col("player_id").alias("known")).distinct()
+    # Null-safe: a plain comparison would drop the rows without a player ahead of the watermark.
+    reports = login_reports(stream).join(known, F.col("player_id").eqNullSafe(F.col("known")), "left_semi")
     alerts = reports.groupBy("player_id").applyInPandasWithState(
         follow_player, _DAYS_SCHEMA, "login bigint, alert bigint, told boolean", "append", GroupStateTimeout.EventTimeTimeout)
     return alerts.select("player_id", F.date_from_unix_date(F.col("alert").cast("int")).alias("alert_day"), "idle_days")
