@@ -20,8 +20,10 @@ from playerpulse.llm.linking import connected_components, spanning_links, spread
 from playerpulse.llm.tables import stored
 
 MIN_COSINE = 0.98
-BLOCKS = 4
-CODE_WORDS = 64
+#: Blocks of a vector and code words of each, by the most dimensions that they serve. In few dimensions
+#: caps would else lie so close that near vectors enter different ones. With these, over 99 % of the
+#: pairs with a cosine from 0.98 to 0.985 share a cap.
+CODES = ((2, 2, 48), (4, 2, 16), (8, 2, 48), (15, 4, 16), (23, 4, 32), (float("inf"), 4, 64))
 #: Code words kept per block while decoding, and caps that each vector enters.
 LIST_SIZE = 8
 CAPS = 32
@@ -34,22 +36,23 @@ class CapFilters:
 
     def __init__(self, dimensions: int, seed: int = SEED):
         rng = np.random.default_rng([seed, dimensions])
-        self.width = -(-max(dimensions, BLOCKS) // BLOCKS)
-        padded = self.width * BLOCKS
+        self.blocks, self.code_words = next(code for most, *code in CODES if dimensions <= most)
+        self.width = max(-(-dimensions // self.blocks), 2)
+        padded = self.width * self.blocks
         # A rotation spreads every vector's length evenly over the blocks.
         self.rotation = np.linalg.qr(rng.normal(size=(padded, padded)))[0][:dimensions]
-        codes = rng.normal(size=(BLOCKS, CODE_WORDS, self.width))
+        codes = rng.normal(size=(self.blocks, self.code_words, self.width))
         self.codes = codes / np.linalg.norm(codes, axis=2, keepdims=True)
 
     def caps(self, vectors: np.ndarray, count: int = CAPS) -> np.ndarray:
         """The ``count`` directions whose caps each unit vector lies deepest in, sorted by number."""
-        blocks = (vectors @ self.rotation).reshape(len(vectors), BLOCKS, self.width)
+        blocks = (vectors @ self.rotation).reshape(len(vectors), self.blocks, self.width)
         depth, number = np.zeros((len(vectors), 1)), np.zeros((len(vectors), 1), np.int64)
         for block, code in enumerate(self.codes):
             near = blocks[:, block] @ code.T
             best = np.argpartition(-near, LIST_SIZE - 1, axis=1)[:, :LIST_SIZE]
             depth = (depth[:, :, None] + np.take_along_axis(near, best, axis=1)[:, None, :]).reshape(len(vectors), -1)
-            number = (number[:, :, None] * CODE_WORDS + best[:, None, :]).reshape(len(vectors), -1)
+            number = (number[:, :, None] * self.code_words + best[:, None, :]).reshape(len(vectors), -1)
             # Only directions that can still be among the deepest go on.
             keep = np.argpartition(-depth, min(4 * count, depth.shape[1]) - 1, axis=1)[:, : 4 * count]
             depth, number = np.take_along_axis(depth, keep, axis=1), np.take_along_axis(number, keep, axis=1)
