@@ -113,11 +113,11 @@ def test_pieces_are_the_models_own(docs, data_root):
 @pytest.mark.parametrize("size", [2, 3, 4, 5, 8, 9, 12, 16, 24, 64, 384])
 def test_vectors_at_the_limit_share_a_cap(size):
     rng = np.random.default_rng(3)
-    a, b = rng.normal(size=(2, 4_000, size))
+    a, b = rng.normal(size=(2, 10_000, size))
     a /= np.linalg.norm(a, axis=1, keepdims=True)
     b -= (a * b).sum(axis=1, keepdims=True) * a
     b /= np.linalg.norm(b, axis=1, keepdims=True)
-    cosine = rng.uniform(0.98, 0.985, (4_000, 1))
+    cosine = rng.uniform(0.98, 0.985, (10_000, 1))
     filters = vector_links.CapFilters(size)
     x, y = filters.caps(a), filters.caps(cosine * a + np.sqrt(1 - cosine**2) * b)
     assert (x[:, :, None] == y[:, None, :]).any(axis=(1, 2)).mean() > (0.999 if size >= 64 else 0.99)
