@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import player, players
 from oracle import compare, reference_sql
+from playerpulse.functions import rules
 from playerpulse.operators import decide
 from playerpulse.operators import evaluate as ev
 from playerpulse.operators.quantiles import exact_quantiles
@@ -100,3 +101,14 @@ def test_segment_spellings_and_column_dictionary(spark, small_dir, scratch):
     assert len({c.description for c in columns}) == 17
     assert columns[0].missing_lines == 0
     assert json.dumps([c.data_type for c in columns]).count("double") == 5
+
+
+def test_derived_counts_take_any_number(spark):
+    spends = {1e12: 2**31 - 1, float("inf"): 2**31 - 1, -1e12: 1, -20.0: 1, 0.0: 0, 31.0: 2, None: None}
+    hours = {1e300: 100, float("inf"): 100, -1e12: -(2**31), 9.0: 4, None: None}
+    rows = [dict(player_id=str(i), total_spending_usd=s) for i, s in enumerate(spends)]
+    found = players(spark, rows).select("player_id", rules.derived_purchases_count().alias("n")).collect()
+    assert {int(r.player_id): r.n for r in found} == dict(enumerate(spends.values()))
+    rows = [dict(player_id=str(i), total_playtime_hours=h) for i, h in enumerate(hours)]
+    found = players(spark, rows).select("player_id", rules.derived_level_reached().alias("n")).collect()
+    assert {int(r.player_id): r.n for r in found} == dict(enumerate(hours.values()))
