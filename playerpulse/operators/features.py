@@ -14,16 +14,17 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.functions import features as fx
+from playerpulse.operators.keyed import join_large_table, number_rows
 from playerpulse.operators.quantiles import approx_quantiles, exact_quantiles
 from playerpulse.schema import PLAYER_COLUMNS
 from playerpulse.session import materialise
 
-# Segment tables up to this many rows are collected and broadcast; larger ones
-# are joined with a shuffle.
+# Segment tables up to this many rows are collected and broadcast; of larger ones
+# only the frequent segments are.
 BROADCAST_SEGMENT_LIMIT = 10000
 
 SEGMENT_STATS_SCHEMA = (
@@ -82,11 +83,16 @@ def fit_feature_stats(df: DataFrame, approx: bool = False) -> FeatureStats:
             F.avg(fx.m("spend")).alias("segment_mean_spend"),
         )
     )
-    # The distinct segments are few; the code is the 0-based rank in code-point order.
-    coded = per_segment.withColumn(
-        "segment_code", (F.dense_rank().over(Window.orderBy("segment")) - 1).cast("int")
-    ).select("segment", "segment_code", "segment_mean_engagement", "segment_mean_spend")
-    return _materialise(spark, p75, coded)
+    # The code is the 0-based rank in code-point order, which is also how Python sorts text.
+    columns = ["segment", "segment_code", "segment_mean_engagement", "segment_mean_spend"]
+    rows = per_segment.limit(BROADCAST_SEGMENT_LIMIT + 1).collect()
+    if len(rows) <= BROADCAST_SEGMENT_LIMIT:
+        coded = [(r.segment, i, r.segment_mean_engagement, r.segment_mean_spend)
+                 for i, r in enumerate(sorted(rows, key=lambda r: r.segment))]
+        return FeatureStats(p75, spark.createDataFrame(coded, SEGMENT_STATS_SCHEMA), True)
+    numbered = number_rows(per_segment, [F.asc("segment")], "place")
+    coded = numbered.withColumn("segment_code", (F.col("place") - 1).cast("int")).select(*columns)
+    return FeatureStats(p75, materialise(coded), False)
 
 
 def _with(df: DataFrame, cols: list[tuple[str, Column]]) -> DataFrame:
@@ -137,8 +143,10 @@ def join_segment_stats(df: DataFrame, stats: FeatureStats) -> DataFrame:
         F.col("segment_mean_spend").alias("__seg_spend"),
     )
     if stats.broadcastable:
-        seg = F.broadcast(seg)
-    return df.join(seg, df["segment"] == seg["__seg"], "left").drop("__seg")
+        return df.join(F.broadcast(seg), df["segment"] == seg["__seg"], "left").drop("__seg")
+    if df.isStreaming:
+        return df.join(seg, df["segment"] == seg["__seg"], "left").drop("__seg")
+    return join_large_table(df, seg, "segment", "__seg").drop("__seg")
 
 
 def add_segment_features(df: DataFrame, stats: FeatureStats | None = None) -> DataFrame:

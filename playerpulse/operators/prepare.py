@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions import features as fx
 from playerpulse.functions.cleaning import missing_or_infinite
+from playerpulse.operators.keyed import join_large_table, number_rows
 from playerpulse.operators.quantiles import approx_quantiles, exact_quantiles
 from playerpulse.schema import MEASURES
 from playerpulse.session import materialise
@@ -76,18 +77,20 @@ def split_quotas(df: DataFrame, by: str = "segment", test_share: float = 0.2) ->
     share = Fraction(str(test_share)).limit_denominator(10**9)
     p, q = share.numerator, share.denominator
     dec = "decimal(38,0)"
-    strata = df.groupBy(by).agg(F.count(F.lit(1)).cast(dec).alias("lines"))
-    everything = Window.partitionBy()
-    with_total = strata.select(by, "lines", F.sum("lines").over(everything).cast(dec).alias("all_lines"))
-    with_total = with_total.withColumn("test_total", F.expr(f"(all_lines * {p} + {q - 1}) div {q}").cast(dec))
-    with_base = with_total.withColumn("base", F.expr("(test_total * lines) div all_lines").cast(dec))
-    with_base = with_base.withColumn(
-        "remainder", (F.col("test_total") * F.col("lines") - F.col("base") * F.col("all_lines")).cast(dec)
-    )
-    order = Window.orderBy(F.desc("remainder"), F.asc_nulls_first(by))
-    shortfall = F.col("test_total") - F.sum("base").over(everything)
-    extra = F.when(F.row_number().over(order) <= shortfall, 1).otherwise(0)
-    return with_base.select(
+    strata = materialise(df.groupBy(by).agg(F.count(F.lit(1)).cast(dec).alias("lines")))
+    count, lines = strata.agg(F.count(F.lit(1)), F.sum("lines")).first()
+    lines = int(lines or 0)
+    total = -(-lines * p // q)
+    shared = strata.withColumn("base", F.expr(f"(cast({total} as {dec}) * lines) div {max(lines, 1)}").cast(dec))
+    shared = shared.withColumn("remainder", F.expr(f"cast({total} as {dec}) * lines - base * {lines}").cast(dec))
+    order = [F.desc("remainder"), F.asc_nulls_first(by)]
+    if count <= BROADCAST_STRATA_LIMIT:
+        placed = shared.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    else:
+        placed = number_rows(shared, order, "place")
+    shortfall = total - int(shared.agg(F.sum("base")).first()[0] or 0)
+    extra = F.when(F.col("place") <= shortfall, 1).otherwise(0)
+    return placed.select(
         by,
         F.col("lines").cast("bigint").alias("lines"),
         (F.col("base") + extra).cast("bigint").alias("quota"),
@@ -116,12 +119,12 @@ def stratified_split(df: DataFrame, by: str = "segment", test_share: float = 0.2
         F.coalesce("bp", F.lit(_NEG_INF_PREFIX)).alias("bp"),
         F.coalesce("need", F.lit(0)).alias("need"),
     )
-    # One row per stratum. The table is broadcast beside the lines when its
-    # row count is within the limit, otherwise joined with a shuffle.
+    # One row per stratum, broadcast whole if their number allows it.
     bounds = materialise(bounds)
     if bounds.limit(BROADCAST_STRATA_LIMIT + 1).count() <= BROADCAST_STRATA_LIMIT:
-        bounds = F.broadcast(bounds)
-    tagged = keyed.join(bounds, keyed[by].eqNullSafe(bounds["__s"])).drop("__s")
+        tagged = keyed.join(F.broadcast(bounds), keyed[by].eqNullSafe(bounds["__s"])).drop("__s")
+    else:
+        tagged = join_large_table(keyed, bounds, by, "__s").drop("__s")
     decided = tagged.where(F.col("__p") != F.col("bp")).select(
         *cols, F.when(F.col("__p") < F.col("bp"), F.lit("test")).otherwise(F.lit("train")).alias("split")
     )

@@ -20,7 +20,10 @@ neighbouring ranks. Only the few resulting numbers reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +74,7 @@ def exact_quantiles(
         return {(c, q): None for c in columns for q in probs}
 
     # Count the values below each bracket and rank the values inside it.
-    picked = _bracket_ranks(df, columns, plan, with_below=True)
+    picked = _bracket_ranks(df, plan)
     found = {r["t"]: r for r in picked}
     out: dict[tuple[str, float], float | None] = {(c, q): None for c in columns for q in probs}
     retry = []
@@ -97,22 +100,38 @@ def _interpolate(v_lo: float, v_hi: float, frac: float) -> float:
     return float(v_lo + (v_hi - v_lo) * frac)
 
 
-def _bracket_ranks(df: DataFrame, columns: list[str], plan: list[dict], with_below: bool) -> list:
+def _count_batches(batches: Iterable[pa.RecordBatch], plan: list[dict]) -> Iterator[pa.RecordBatch]:
+    """Per plan entry t, the number of values below its bracket (value null) and of each value inside it."""
+    below = np.zeros(len(plan), np.int64)
+    for batch in batches:
+        present = {c: batch.column(c).drop_null().to_numpy(zero_copy_only=False) for c in batch.schema.names}
+        for t, p in enumerate(plan):
+            # NaN is the largest value.
+            values, top = present[p["input"]], math.isnan(p["hi"])
+            under = ~np.isnan(values) if math.isnan(p["lo"]) else values < p["lo"]
+            below[t] += np.count_nonzero(under)
+            inside, counts = np.unique(values[~under & (top | (values <= p["hi"]))], return_counts=True)
+            if len(inside):
+                yield _counted(np.full(len(inside), t), pa.array(inside, pa.float64()), counts)
+    some = np.flatnonzero(below)
+    yield _counted(some, pa.nulls(len(some), pa.float64()), below[some])
+
+
+def _counted(t: np.ndarray, value: pa.Array, count: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(t, pa.int32()), value, pa.array(count, pa.int64())], ["t", "value", "cnt"])
+
+
+def _bracket_ranks(df: DataFrame, plan: list[dict]) -> list:
     """Per plan entry t: the count below its bracket and the values at its two target ranks.
 
-    One scan emits, per (column, quantile) t, a "below" row (value null) for
-    values under the bracket and the values inside it; grouped by value, the
-    below rows collapse map-side into one count per partition.
+    One scan counts, in every task, the values under each bracket and those inside
+    it, so a line is never multiplied by the number of columns.
     """
-    def cell(t: int, p: dict):
-        v = F.col(p["col"]).cast("double")
-        lo, hi = F.lit(float(p["lo"])), F.lit(float(p["hi"]))
-        wanted = v.isNotNull() & (v <= hi) if with_below else v.isNotNull()
-        value = F.when(v >= lo, v) if with_below else v
-        return F.when(wanted, F.struct(F.lit(t).alias("t"), value.alias("value")))
-
-    pairs = F.array_compact(F.array(*[cell(t, p) for t, p in enumerate(plan)]))
-    per_value = df.select(F.inline(pairs)).groupBy("t", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    names = {c: f"c{i}" for i, c in enumerate(dict.fromkeys(p["col"] for p in plan))}
+    plan = [dict(p, input=names[p["col"]], lo=float(p["lo"]), hi=float(p["hi"])) for p in plan]
+    inputs = df.select(*[F.col(c).cast("double").alias(name) for c, name in names.items()])
+    counted = inputs.mapInArrow(lambda batches: _count_batches(batches, plan), "t int, value double, cnt bigint")
+    per_value = counted.groupBy("t", "value").agg(F.sum("cnt").alias("cnt"))
     # Ranges of (t, value) are ranked side by side, each from the counts of the ranges before it.
     ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.asc_nulls_first("value")
@@ -141,8 +160,7 @@ def _bracket_ranks(df: DataFrame, columns: list[str], plan: list[dict], with_bel
 
 def _ranked_pass(df: DataFrame, plan: list[dict]) -> dict[tuple[str, float], float | None]:
     """Exact quantiles of columns whose brackets span their whole range."""
-    columns = list(dict.fromkeys(p["col"] for p in plan))
-    found = {r["t"]: r for r in _bracket_ranks(df, columns, plan, with_below=False)}
+    found = {r["t"]: r for r in _bracket_ranks(df, plan)}
     return {(p["col"], p["q"]): _interpolate(found[t]["v_lo"], found[t]["v_hi"], p["frac"]) for t, p in enumerate(plan)}
 
 

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playerpulse.functions.validation import record_errors
 from playerpulse.operators import decide
 from playerpulse.operators import features as feat
 from playerpulse.operators import prepare as prep
 from playerpulse.operators.model import ChurnModels, SingleClassError, importances, train_model
-from playerpulse.plans import training
-from playerpulse.sources.tables import players_in
+from playerpulse.plans import history, scoring, training
+from playerpulse.sources.tables import players_in, score_requests_in
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,52 @@ def test_training_pipeline(spark, small_dir):
     assert manifest.total_features == 47 and list(manifest.feature_names) == list(prep.FEATURE_NAMES)
 
 
+def test_written_split_and_features(spark, small_dir):
+    lines = training.prepare_training_split(spark, small_dir).collect()
+    total = players_in(spark, small_dir).count()
+    assert len(lines) == total and sum(r.split == "test" for r in lines) == -(-total // 5)
+    assert all(r.churned_7day == (None if r.days_since_last_login is None else int(r.days_since_last_login >= 7)) for r in lines)
+    run = training.ensure(spark, small_dir, "features")
+    features = training.build_feature_tables(spark, small_dir)
+    for split in ("train", "test"):
+        # Statistics come from the lines of the split alone.
+        own = feat.engineer_features(spark.read.parquet(run.split(split)))
+        columns = ["player_id", "fast_progressor", "segment_encoded", "above_segment_avg", "total_risk_flags"]
+        found = features.where(F.col("split") == split).select(columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, own.select(columns).collect()))
+
+
+def test_importance_reports(spark, small_dir):
+    top = training.feature_importance_top(spark, small_dir)
+    report = training.feature_analysis_report(spark, small_dir).collect()
+    assert len(report) == 30 and set(report) == set(top.where("rank <= 15").select(*report[0].asDict()).collect())
+    run = training.ensure(spark, small_dir, "train", "all")
+    written = spark.read.parquet(run.importance("all")).where("model = '7day'").collect()
+    own = {r.feature: r.importance for r in written}
+    groups = training.group_importance_report(spark, small_dir).orderBy("rank").collect()
+    social = sum(own[f] for f in ("friend_count", "chat_messages_sent", "social_score", "is_social"))
+    assert {g.group_name: g.importance for g in groups}["Social"] == pytest.approx(social) and len(groups) == 4
+
+
+def test_group_importance_by_hand(spark):
+    rows = [("7day", "recency_score", 0.5), ("7day", "inactivity_risk", 0.125), ("7day", "is_spender", 0.25), ("7day", "is_social", 0.25),
+            ("7day", "level_reached", 0.75), ("30day", "recency_score", 0.9)]
+    found = training.group_importance(spark.createDataFrame(rows, "model string, feature string, importance double")).collect()
+    assert {tuple(r) for r in found} == {("Inactivity", 0.625, 1), ("Social", 0.25, 2), ("Spending", 0.25, 3)}
+
+
+def test_accepted_batches_are_scored(spark, small_dir):
+    verdicts = {r.batch_id: r.records for r in scoring.validate_batch_requests(spark, small_dir).where("accepted").collect()}
+    scored = scoring.score_batch_requests(spark, small_dir).collect()
+    assert len(scored) == len({(r.batch_id, r.position) for r in scored}) == sum(verdicts.values())
+    assert all(r.batch_id in verdicts and 0 <= r.churn_prob_7day <= 1 and r.risk_level for r in scored)
+    valid = players_in(spark, small_dir).where(F.size(record_errors()) == 0).count()
+    assert scoring.score_player_table(spark, small_dir).count() == valid
+    outcomes = history.served_score_outcomes(spark, small_dir).collect()
+    expected = history.last_requests(score_requests_in(spark, small_dir), players_in(spark, small_dir))
+    assert sum(r.players for r in outcomes) == expected.count() > 0
+
+
 def test_training_without_idle_inputs(spark, small_dir):
     rows = training.train_without_idle_features(spark, small_dir).collect()
     assert {r.model for r in rows} == {"7day", "30day"}

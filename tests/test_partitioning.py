@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.operators import evaluate as ev
 from playerpulse.operators import explore as ex
+from playerpulse.plans import explore, snapshot, training
 from playerpulse.sources.tables import players_in
 
 
@@ -50,3 +51,16 @@ def test_auc_ignores_partitioning(layouts):
     for other in results[1:]:
         for key, row in results[0].items():
             assert close(row["roc_auc"], other[key]["roc_auc"])
+
+
+def test_approximate_jobs_stay_near_the_exact_ones(spark, small_dir):
+    exact = {r.column_name: r for r in explore.describe_measures(spark, small_dir).collect()}
+    for r in explore.describe_measures_approx(spark, small_dir).collect():
+        assert (r["count"], r["min"], r["max"]) == (exact[r.column_name]["count"], exact[r.column_name]["min"], exact[r.column_name]["max"])
+        assert exact[r.column_name]["min"] <= r.p25 <= r.p50 <= r.p75 <= exact[r.column_name]["max"]
+    flags = [sum(r.fast_progressor or 0 for r in job(spark, small_dir).collect())
+             for job in (snapshot.progression_features, snapshot.fast_progressor_approx)]
+    assert abs(flags[0] - flags[1]) <= 0.01 * max(flags) + 1
+    filled = training.impute_median_approx_job(spark, small_dir)
+    assert filled.where("engagement_score is null or isnan(engagement_score)").isEmpty()
+    assert filled.count() == players_in(spark, small_dir).count()

@@ -25,6 +25,12 @@ def test_exact_quantiles_match_linear_interpolation(spark):
         assert got[("b", q)] == pytest.approx(float(np.quantile(b, q)), rel=1e-12, abs=1e-12)
 
 
+def test_nan_is_the_largest_value(spark):
+    df = spark.createDataFrame([(v, 1.0) for v in [3.0, float("nan"), -1.0, 2.0, float("nan")]] + [(None, None)], "x double, y double")
+    got = exact_quantiles(df, ["x", "y"], [0.0, 0.25, 0.5, 1.0])
+    assert [got["x", q] for q in (0.0, 0.25, 0.5)] == [-1.0, 2.0, 3.0] and np.isnan(got["x", 1.0]) and got["y", 0.5] == 1.0
+
+
 def test_exact_median_of_even_count(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     assert exact_quantiles(df, ["x"], [0.5])[("x", 0.5)] == 2.5
