@@ -39,7 +39,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, read the archives back and list the records."""
     folder = work_folder(spark, "page-archives")
     warc.write_archives(_table(spark, data_dir, "pages"), folder)
-    return warc.read_archives(spark, folder, payloads=False).drop("target_uri")
+    return warc.read_archives(spark, folder, payloads=False).drop("target_uri", "record_id", "refers_to_record")
 
 
 def rate_documents_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Archives, packed ids, pieces and vectors: exact round trips and brute force."""
 
+import base64
 import glob
+import hashlib
 import os
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -38,6 +41,54 @@ def test_archives_round_trip_and_reject_damage(spark, scratch):
         warc.decode_record(record[:-1])
 
 
+def test_archives_of_other_crawlers(spark, scratch):
+    """Records as other tools write them, made up for this test."""
+    body = b"<p>caf\xe9</p>"
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\nodd line\r\n\r\n"
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    def record(kind, number, block, *more):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", "WARC-Date: 2026-01-01T00:00:00Z",
+                 f"Content-Length: {len(block)}", *more]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    web = "Content-Type: application/http; msgtype="
+    records = [
+        record("warcinfo", 1, b"software: other\r\n", "Content-Type: application/warc-fields", "WARC-Filename: a", "  b"),
+        record("request", 2, b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", web + "request", "WARC-Concurrent-To: <urn:uuid:3>"),
+        record("response", 3, http + body, web + "response", f"WARC-Payload-Digest: sha1:{sha1}", "WARC-Target-URI: http://a/"),
+        record("revisit", 4, http, web + "response", f"WARC-Payload-Digest: sha1:{sha1}", "WARC-Refers-To: <urn:uuid:3>"),
+        record("response", 5, http + body, web + "response"),
+        record("resource", 6, body, "Content-Type: text/html", "WARC-Block-Digest: sha1:" + hashlib.sha1(body).hexdigest())]
+    os.makedirs(f"{scratch}/other")
+    with open(f"{scratch}/other/a.warc.zst", "wb") as file:
+        file.write(b"".join(map(zstandard.compress, records)))
+    found = {int(r.record_id[10:-1]): r for r in warc.read_archives(spark, f"{scratch}/other").collect()}
+    assert [found[i].record_type for i in range(1, 7)] == ["warcinfo", "request", "response", "revisit", "response", "resource"]
+    assert all(bytes(found[i].payload) == body and found[i].payload_digest == hashlib.sha256(body).hexdigest() for i in (3, 5, 6))
+    assert (found[4].payload, found[4].payload_bytes, found[4].refers_to_record) == (None, None, "<urn:uuid:3>")
+    assert all(r.page_id is None and r.refers_to is None for r in found.values())
+    for at, name in ((2, "payload"), (5, "block")):
+        with pytest.raises(warc.WarcError, match=name):
+            warc.decode_record(records[at].replace(b"caf", b"cat"))
+
+
+def test_frequent_pages_refer_like_rare_ones(spark, scratch):
+    big = 1 << 60
+    pages = [(big + i, f"u{i}", "hot" * 50 if i % 3 else f"page {i % 10}" * 20) for i in range(90)] + [(None, None, "hot" * 50), (None, None, None)]
+    rows = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    plans = [sorted(map(str, warc.with_references(rows, share=share).collect())) for share in (1, 10, 10_000)]
+    assert plans[0] == plans[1] == plans[2]
+    first = {}
+    for i, _, html in pages[:90]:
+        first.setdefault(html, i)
+    warc.write_archives(rows, f"{scratch}/b")
+    read = warc.read_archives(spark, f"{scratch}/b").collect()
+    assert {(r.page_id, r.refers_to) for r in read} == {
+        (i, None if first.get(html, i) == i else first[html]) for i, _, html in pages}
+    assert warc.write_archives(rows.limit(0), f"{scratch}/c") == 0
+
+
 def test_length_plan_packs_every_piece_once(docs):
     rows = list(enumerate(TEXTS * 3))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], length_packing.TOKENIZER_FILE))
