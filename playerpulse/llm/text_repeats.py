@@ -4,7 +4,9 @@ Every string of ``length`` bytes is dealt out by the least hash of the short
 grams in it, so equal strings meet in one task wherever their documents lie.
 Neighbouring strings with the same least hash travel as one segment, and only
 segments whose hash occurs twice travel at all. A run-length index over the
-segments of a task then finds what stands earlier.
+segments of a task then finds what stands earlier. Strings of a passage that very
+many documents share are compared by a 128-bit hash instead, of which each batch
+passes on only the first place.
 """
 
 from __future__ import annotations
@@ -14,10 +16,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerpulse.llm.linking import spread_keys, whole_groups
+from playerpulse.llm.linking import whole_groups
 from playerpulse.llm.run_index import build_index, join_segments, repeated_places
 from playerpulse.llm.tables import slices, stored
 
@@ -25,8 +27,8 @@ MATCH_BYTES = 100
 GRAM_BYTES = 16
 #: Low bits that hold a place in a batch of texts, which may be one text of 2 GB.
 PLACE_MASK = 0xFFFFFFFF
-#: Segments of one hash that are indexed together before they are split into cells.
-CELL_ROWS = 20_000
+#: Segments of one hash that are indexed together. The strings of more are compared by their hashes.
+KEY_ROWS = 20_000
 #: Segments that a task indexes at once.
 INDEX_ROWS = 8_000
 
@@ -151,6 +153,65 @@ def mark_repeats(rows: pd.DataFrame, length: int = MATCH_BYTES) -> pd.DataFrame:
         "end": np.concatenate([(start + size)[copy], start[firsts] + place[last] - begin[owner] + length])})
 
 
+def string_hashes(data: bytes, length: int, seed: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes at each place, put together from hashes of 1, 2, 4, ... bytes."""
+    factors = np.random.default_rng(seed).integers(1 << 62, 1 << 63, 2, np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        mixed = (left * factors[0]) ^ (left >> np.uint64(31))
+        mixed = (mixed + right) * factors[1]
+        return mixed ^ (mixed >> np.uint64(32))
+
+    count, width, at = len(data) - length + 1, 1, 0
+    values = (np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * factors[1]
+    hashes = np.zeros(count, np.uint64)
+    while width <= length:
+        if length & width:
+            hashes = joined(hashes, values[at: at + count])
+            at += width
+        if 2 * width <= length:
+            values = joined(values[:-width], values[width:])
+        width *= 2
+    return hashes
+
+
+def _first_places(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The first place of every string in a batch of segments, and the runs of strings that stand earlier in it.
+
+    Runs are ``known`` repeats and keep no hash; their place spreads them over the tasks.
+    """
+    for batch in batches:
+        for rows in slices(batch, "segment"):
+            data, sizes = b"".join(rows["segment"]), rows["segment"].str.len().to_numpy()
+            strings = sizes - length + 1
+            offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+            string = np.repeat(np.cumsum(sizes) - sizes, strings) + offset
+            found = pd.DataFrame({
+                "a": string_hashes(data, length, 1)[string].view(np.int64), "b": string_hashes(data, length, 2)[string].view(np.int64),
+                "doc_id": np.repeat(rows["doc_id"].to_numpy(), strings), "start": np.repeat(rows["start"].to_numpy(), strings) + offset})
+            # Rows of one place come from repeated rows of the input.
+            found = found.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"])
+            again = found.duplicated(["a", "b"]).to_numpy()
+            first, later = found[~again], found[again]
+            yield first.assign(end=first["start"] + length, known=False)
+            new = (later["doc_id"].diff() != 0) | (later["start"].diff() != 1)
+            runs = later.groupby(new.cumsum()).agg(doc_id=("doc_id", "first"), start=("start", "first"), end=("start", "last"))
+            yield runs.assign(a=runs["doc_id"], b=runs["start"], end=runs["end"] + length, known=True)[
+                ["a", "b", "doc_id", "start", "end", "known"]]
+
+
+def mark_frequent(segments: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
+    """What :func:`mark_repeats` finds, for ``segments`` of which any number may share a key.
+
+    The work grows in proportion to the segments, and a string that stands in all
+    of them sends one row per batch to its task.
+    """
+    places = segments.select("doc_id", "start", "segment").mapInPandas(
+        lambda b: _first_places(b, length), "a bigint, b bigint, doc_id bigint, start bigint, end bigint, known boolean")
+    rank = F.dense_rank().over(Window.partitionBy("known", "a", "b").orderBy("doc_id", "start"))
+    return places.withColumn("rank", rank).where("known or rank > 1").select("doc_id", "start", "end")
+
+
 def find_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """doc_id and ``spans`` (start, end in bytes of the text in UTF-8) of documents with repeats.
 
@@ -173,17 +234,19 @@ def find_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     segments = texts.join(by_document, "doc_id", "left").mapInPandas(
         lambda b: _cut(b, length), "key bigint, doc_id bigint, start bigint, inner boolean, segment binary")
 
+    frequent = spots.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > KEY_ROWS).select("key")
+    frequent = stored(frequent, "frequent-keys")
+    some = not frequent.isEmpty()
+
     def marked(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, ["key", "cell"], INDEX_ROWS):
-            if rows["groups"].max() == 1:
-                yield mark_repeats(rows, length)
-            else:
-                # Cells of a split key hold some segments twice over; each is judged by itself.
-                for _, cell in rows.groupby(["key", "cell"]):
-                    yield mark_repeats(cell, length)
-
-    marks = spread_keys(segments, spots.select("key"), "doc_id, start", CELL_ROWS).mapInPandas(
+        for rows in whole_groups(batches, ["key"], INDEX_ROWS):
+            yield mark_repeats(rows, length)
+
+    rare = segments.join(frequent, "key", "left_anti") if some else segments
+    marks = rare.repartition("key").sortWithinPartitions("key").mapInPandas(
         marked, "doc_id bigint, start bigint, end bigint")
+    if some:
+        marks = marks.union(mark_frequent(segments.join(frequent, "key", "left_semi"), length))
     return marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 import corpus_pipeline
@@ -216,14 +217,35 @@ def removed(rows, length=100):
 def test_repeats_equal_a_search_string_by_string(docs, monkeypatch):
     rows = texts(7)
     assert {r[0]: tuple(r[1:]) for r in text_repeats.measure_repeats(docs(rows)).collect()} == removed(rows)
-    # The same with every shared hash split into cells.
-    monkeypatch.setattr(text_repeats, "CELL_ROWS", 1)
+    # The same with every shared hash treated as frequent, and with those of over 3 segments.
+    monkeypatch.setattr(text_repeats, "KEY_ROWS", 3)
+    assert {r[0]: tuple(r[1:]) for r in text_repeats.measure_repeats(docs(rows)).collect()} == removed(rows)
+    monkeypatch.setattr(text_repeats, "KEY_ROWS", 1)
     assert {r[0]: tuple(r[1:]) for r in text_repeats.measure_repeats(docs(rows)).collect()} == removed(rows)
     cut = text_repeats.remove_repeats(docs(rows))
     assert cut.columns == ["doc_id", "text", "key"] and cut.count() == len(rows)
     assert text_repeats.measure_repeats(docs([])).count() == 0
 
 
+def test_strings_have_equal_hashes_only_if_equal():
+    data = random.Random(4).choices(b"ab", k=3000)
+    for length in (1, 7, 8, 100):
+        strings = [bytes(data[i: i + length]) for i in range(len(data) - length + 1)]
+        hashes = text_repeats.string_hashes(bytes(data), length, 1)
+        assert len(hashes) == len(strings) and len(set(hashes.tolist())) == len(set(strings)) == len(set(zip(hashes.tolist(), strings, strict=True)))
+
+
+def test_rows_of_a_shared_passage_grow_with_its_documents():
+    rng = random.Random(5)
+    passage = rng.randbytes(150)
+
+    def rows(documents):
+        segments = pd.DataFrame({"doc_id": range(documents), "start": 3, "segment": [passage + rng.randbytes(20) for _ in range(documents)]})
+        return sum(map(len, text_repeats._first_places([segments], 100)))
+
+    assert rows(400) <= 2 * rows(200) <= 4 * rows(100)
+
+
 # Plain prose, each text written for this test.
 PROSE = {
     "Russian": "Утром мы вышли из дома и пошли к реке. На берегу никого не было, и вода была очень холодной. Мой брат сказал, "
