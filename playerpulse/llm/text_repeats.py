@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.llm.linking import whole_groups
@@ -116,14 +116,25 @@ def _repeated(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held[held["known"]].drop(columns=["known", "dealt"])
 
 
+#: What travels to the tasks that compare: segments (``end`` is 0), and strings of frequent segments
+#: (no ``segment``; ``key`` and ``more`` are their hash), of which ``inner`` marks runs known to repeat.
+PART_SCHEMA = "key bigint, doc_id bigint, start bigint, inner boolean, segment binary, more bigint, end bigint"
+
+
 def _cut(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        frequent = []
         for rows in slices(batch):
             rows = rows[rows["spots"].notna()]
-            out = [(s["key"], doc_id, s["start"], s["inner"], data[s["start"]: s["start"] + s["strings"] + length - 1])
+            out = [(s["key"], doc_id, s["start"], s["inner"], data[s["start"]: s["start"] + s["strings"] + length - 1], s["often"])
                    for doc_id, text, spots in rows[["doc_id", "text", "spots"]].itertuples(index=False)
                    for data in [text.encode()] for s in spots]
-            yield pd.DataFrame(out, columns=["key", "doc_id", "start", "inner", "segment"])
+            found = pd.DataFrame(out, columns=["key", "doc_id", "start", "inner", "segment", "often"])
+            often = found.pop("often").to_numpy(bool)
+            yield found[~often].assign(more=0, end=0)
+            frequent.append(found.loc[often, ["doc_id", "start", "segment"]])
+        if frequent:
+            yield from first_places(pd.concat(frequent, ignore_index=True), length)
 
 
 def mark_repeats(rows: pd.DataFrame, length: int = MATCH_BYTES) -> pd.DataFrame:
@@ -175,41 +186,37 @@ def string_hashes(data: bytes, length: int, seed: int) -> np.ndarray:
     return hashes
 
 
-def _first_places(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """The first place of every string in a batch of segments, and the runs of strings that stand earlier in it.
+def first_places(segments: pd.DataFrame, length: int = MATCH_BYTES) -> Iterator[pd.DataFrame]:
+    """The first place of every string in ``segments``, and the runs of strings that stand earlier among them.
 
-    Runs are ``known`` repeats and keep no hash; their place spreads them over the tasks.
+    So a string that stands in every document sends one row per batch to its task,
+    and rows grow in proportion to the segments. Runs are spread by their place.
     """
-    for batch in batches:
-        for rows in slices(batch, "segment"):
-            data, sizes = b"".join(rows["segment"]), rows["segment"].str.len().to_numpy()
-            strings = sizes - length + 1
-            offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-            string = np.repeat(np.cumsum(sizes) - sizes, strings) + offset
-            found = pd.DataFrame({
-                "a": string_hashes(data, length, 1)[string].view(np.int64), "b": string_hashes(data, length, 2)[string].view(np.int64),
-                "doc_id": np.repeat(rows["doc_id"].to_numpy(), strings), "start": np.repeat(rows["start"].to_numpy(), strings) + offset})
-            # Rows of one place come from repeated rows of the input.
-            found = found.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"])
-            again = found.duplicated(["a", "b"]).to_numpy()
-            first, later = found[~again], found[again]
-            yield first.assign(end=first["start"] + length, known=False)
-            new = (later["doc_id"].diff() != 0) | (later["start"].diff() != 1)
-            runs = later.groupby(new.cumsum()).agg(doc_id=("doc_id", "first"), start=("start", "first"), end=("start", "last"))
-            yield runs.assign(a=runs["doc_id"], b=runs["start"], end=runs["end"] + length, known=True)[
-                ["a", "b", "doc_id", "start", "end", "known"]]
-
-
-def mark_frequent(segments: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
-    """What :func:`mark_repeats` finds, for ``segments`` of which any number may share a key.
-
-    The work grows in proportion to the segments, and a string that stands in all
-    of them sends one row per batch to its task.
-    """
-    places = segments.select("doc_id", "start", "segment").mapInPandas(
-        lambda b: _first_places(b, length), "a bigint, b bigint, doc_id bigint, start bigint, end bigint, known boolean")
-    rank = F.dense_rank().over(Window.partitionBy("known", "a", "b").orderBy("doc_id", "start"))
-    return places.withColumn("rank", rank).where("known or rank > 1").select("doc_id", "start", "end")
+    for rows in slices(segments, "segment"):
+        data, sizes = b"".join(rows["segment"]), rows["segment"].str.len().to_numpy()
+        strings = sizes - length + 1
+        offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+        string = np.repeat(np.cumsum(sizes) - sizes, strings) + offset
+        found = pd.DataFrame({
+            "key": string_hashes(data, length, 1)[string].view(np.int64), "doc_id": np.repeat(rows["doc_id"].to_numpy(), strings),
+            "start": np.repeat(rows["start"].to_numpy(), strings) + offset, "inner": False, "segment": b"",
+            "more": string_hashes(data, length, 2)[string].view(np.int64)})
+        # Rows of one place come from repeated rows of the input.
+        found = found.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"])
+        again = found.duplicated(["key", "more"]).to_numpy()
+        first, later = found[~again], found[again]
+        yield first.assign(end=first["start"] + length)
+        new = ((later["doc_id"].diff() != 0) | (later["start"].diff() != 1)).to_numpy()
+        ends = later["start"].to_numpy()[np.append(new[1:], True)[: len(new)]] + length
+        runs = later[new]
+        yield runs.assign(key=runs["doc_id"] * 0x9E3779B1 + runs["start"], inner=True, end=ends)
+
+
+def mark_later_places(rows: pd.DataFrame) -> pd.DataFrame:
+    """Byte ranges of the strings in ``rows``, as :func:`first_places` gives them, that stand earlier among them."""
+    strings = rows[~rows["inner"]].drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"])
+    later = strings[strings.duplicated(["key", "more"])]
+    return pd.concat([rows[rows["inner"]], later])[["doc_id", "start", "end"]]
 
 
 def find_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
@@ -229,24 +236,27 @@ def find_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
         texts = texts.join(mixed, "doc_id", "left_anti")
     spots = texts.mapInPandas(lambda b: _spots(b, length), f"{SPOT_SCHEMA}, known boolean, dealt bigint")
     spots = stored(spots.repartition("dealt").sortWithinPartitions("key").mapInPandas(_repeated, SPOT_SCHEMA), "repeats")
-    by_document = spots.groupBy("doc_id").agg(F.collect_set(F.struct("key", "start", "strings", "inner")).alias("spots"))
+    frequent = spots.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > KEY_ROWS)
+    frequent = stored(frequent.select("key", F.lit(True).alias("often")), "frequent-keys")
+    if frequent.isEmpty():
+        spots = spots.withColumn("often", F.lit(False))
+    else:
+        spots = spots.join(frequent, "key", "left").withColumn("often", F.coalesce("often", F.lit(False)))
+    by_document = spots.groupBy("doc_id").agg(
+        F.collect_set(F.struct("key", "start", "strings", "inner", "often")).alias("spots"))
     # An outer join, like the one that later applies the spans, so that Spark deals the texts out once for both.
-    segments = texts.join(by_document, "doc_id", "left").mapInPandas(
-        lambda b: _cut(b, length), "key bigint, doc_id bigint, start bigint, inner boolean, segment binary")
-
-    frequent = spots.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > KEY_ROWS).select("key")
-    frequent = stored(frequent, "frequent-keys")
-    some = not frequent.isEmpty()
+    parts = texts.join(by_document, "doc_id", "left").mapInPandas(lambda b: _cut(b, length), PART_SCHEMA)
 
     def marked(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["key"], INDEX_ROWS):
-            yield mark_repeats(rows, length)
+            strings = rows["end"].to_numpy() > 0
+            if strings.any():
+                yield mark_later_places(rows[strings])
+            if not strings.all():
+                yield mark_repeats(rows[~strings], length)
 
-    rare = segments.join(frequent, "key", "left_anti") if some else segments
-    marks = rare.repartition("key").sortWithinPartitions("key").mapInPandas(
+    marks = parts.repartition("key").sortWithinPartitions("key").mapInPandas(
         marked, "doc_id bigint, start bigint, end bigint")
-    if some:
-        marks = marks.union(mark_frequent(segments.join(frequent, "key", "left_semi"), length))
     return marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

@@ -241,7 +241,7 @@ def test_rows_of_a_shared_passage_grow_with_its_documents():
 
     def rows(documents):
         segments = pd.DataFrame({"doc_id": range(documents), "start": 3, "segment": [passage + rng.randbytes(20) for _ in range(documents)]})
-        return sum(map(len, text_repeats._first_places([segments], 100)))
+        return sum(map(len, text_repeats.first_places(segments)))
 
     assert rows(400) <= 2 * rows(200) <= 4 * rows(100)
 
