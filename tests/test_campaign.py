@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from helpers import players
 from playerpulse.operators import calibrate
-from playerpulse.operators.model import GBT_PARAMS, ChurnModels, SingleClassError, probability, train_model
+from playerpulse.operators.boosting import Fit
+from playerpulse.operators.model import GBT_PARAMS, ChurnModels, SingleClassError, probability, train_model, train_models
 from playerpulse.operators.trees import TreeExplainer, Trees, count_leaves, tree_margins
 from playerpulse.plans import campaign, tuning
 from playerpulse.plans.training import ensure, load_models
@@ -47,6 +48,17 @@ def test_margins_are_the_models_own(lines, model):
     assert [1 / (1 + np.exp(-2 * m[0][0])) for m in margins] == pytest.approx([r["prob_7day"] for r in early], abs=1e-12)
 
 
+def test_models_fitted_together_share_their_passes(spark, lines, model):
+    fits = [Fit(f"{depth}", "label", 6, depth) for depth in (3, 2, 3, 1)]
+    counts = []
+    for some in (fits[:1], fits):
+        spark.sparkContext.setJobGroup(f"fits-{len(some)}", "")
+        together = train_models(lines, some, INPUTS)
+        counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fits-{len(some)}")))
+    assert counts[0] == counts[1] > 0
+    assert together[0].trees.value.tolist() == model.trees.value.tolist()
+
+
 def expected_margin(trees, reached, line, known):
     """Mean result of all trees when only the inputs in ``known`` follow the line."""
     def value(node):
