@@ -92,6 +92,22 @@ def test_contributions_are_shapley_values(lines, model):
     assert not found[:, 3].any()
 
 
+def test_neighbouring_leaves_are_looked_up_together():
+    # One tree of depth 6 that tests another input on each level, and again the first two on the last levels.
+    inner, nodes = 63, np.arange(127)
+    level = np.floor(np.log2(nodes + 1)).astype(int)
+    trees = Trees(np.array([0]), np.where(nodes < inner, level % 4, -1), np.where(nodes < inner, 0.2 + level / 10, 0.0),
+                  np.where(nodes < inner, 2 * nodes + 1, nodes), np.where(nodes < inner, 2 * nodes + 2, nodes),
+                  np.where(nodes < inner, 0.0, np.sin(nodes)))
+    reached = np.where(nodes < inner, 0, nodes % 5 + 1)
+    explainer = TreeExplainer(trees, reached, 4)
+    assert len(explainer.parts) <= 16
+    some = np.random.default_rng(3).random((9000, 4))
+    found = explainer.explain(some)
+    assert explainer.base + found.sum(1) == pytest.approx(2 * trees.margins(some, [1])[:, 0], abs=1e-9)
+    assert found[8999] == pytest.approx(explainer.explain(some[8999:])[0], abs=1e-12)
+
+
 def test_folds_keep_players_together(lines):
     folds = tuning.cross_validate(lines, "7day", INPUTS, 2, (1, 3), folds=3)
     seen = [{r["player_id"] for r in f.collect()} for f in folds]
