@@ -1,5 +1,6 @@
 """Boosted-tree models: invariants, persistence and the training pipeline."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from playerpulse.functions.validation import record_errors
 from playerpulse.operators import decide
 from playerpulse.operators import features as feat
 from playerpulse.operators import prepare as prep
+from playerpulse.operators.boosting import Codes, Tree
 from playerpulse.operators.model import ChurnModels, SingleClassError, importances, train_model
 from playerpulse.plans import history, scoring, training
 from playerpulse.sources.tables import players_in, score_requests_in
@@ -132,3 +134,22 @@ def test_training_without_idle_inputs(spark, small_dir):
     run = training.ensure(spark, small_dir, "train", "no_idle")
     features = {r.feature for r in spark.read.parquet(run.importance("no_idle")).collect()}
     assert len(features) == 39 and not features & set(prep.IDLE_DERIVED)
+
+
+def test_lines_reach_the_leaf_that_their_inputs_lead_to():
+    rng = np.random.default_rng(4)
+    cuts = [np.sort(rng.random(n)) for n in (255, 1, 3, 9)]
+    codes, tree, lines = Codes.of(cuts), Tree.root(), rng.random((500, 4))
+    assert len(codes.widths) == 2  # the three inputs of few ranges share a column
+    for node, (feature, cut) in enumerate([(0, 100), (1, 0), (2, 1), (3, 4), (2, 0), (0, 30), (3, 8)]):
+        tree.split(node, codes, feature, cut)
+    leaves = [node for node, left in enumerate(tree.left) if left == node]
+    wanted, rows = leaves[1:], rng.random(500) < 0.8
+    expected = []
+    for line, row in zip(lines, rows):
+        node = 0
+        while tree.left[node] != node:
+            f = tree.feature[node]
+            node = tree.left[node] if line[f] <= cuts[f][tree.cut[node]] else tree.right[node]
+        expected.append(wanted.index(node) + 1 if row and node in wanted else 0)
+    assert tree.places(codes.pack(lines), rows, wanted).tolist() == expected
