@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from helpers import players
 from playerpulse.operators import calibrate
-from playerpulse.operators.boosting import Fit
+from playerpulse.operators import model as model_module
+from playerpulse.operators.boosting import Fit, boost
 from playerpulse.operators.model import GBT_PARAMS, ChurnModels, SingleClassError, probability, train_model, train_models
 from playerpulse.operators.trees import TreeExplainer, Trees, count_leaves, tree_margins
 from playerpulse.plans import campaign, tuning
@@ -193,6 +194,14 @@ def test_campaign_from_models_to_contacts(spark, small_run):
         assert r.reasons == sorted((n for n in names if value[n] > 0), key=lambda n: (-value[n], n))
 
 
+def test_calibration_fits_all_its_models_in_the_same_passes(spark, small_run, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(model_module, "boost", lambda lines, features, fits, **rest: fitted.append(len(fits)) or boost(lines, features, fits, **rest))
+    tuning.calibrations(spark, small_run)
+    load_models(spark, small_run, tuning.TAG)
+    assert fitted == [2 + 2 * tuning.FOLDS]
+
+
 def test_every_setting_is_tried_and_one_is_tested(spark, small_run):
     rows = tuning.tune_churn_models(spark, small_run).collect()
     assert {(r.model, r.max_depth, r.trees) for r in rows} == {(h, d, n) for h in HORIZONS for d in (2, 3) for n in (2, 4)}
