@@ -1,15 +1,21 @@
 """Alerts for players who have not logged in for a week, raised by timers over the request stream.
 
-Every request tells when its player last logged in. A player's state is the
-latest such day and the day on which its alert is due. A later login that is
+Every request tells when its player last logged in. What is kept of a player is
+the latest such day and the day on which its alert is due. A later login that is
 reported in time replaces it; otherwise the alert comes with the player's next
-request, or from a timer once the stream has passed that day.
+login, or from a timer once the stream has passed that day.
+
+Players are dealt over a fixed number of shards. A shard keeps its players as one
+table and has one timer, for the earliest alert, so a batch costs a few column
+operations per shard and not a call for each player.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from io import BytesIO
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +28,10 @@ from playerpulse.streaming.requests import StreamPaths, _start, _write_batch
 #: Days without a login after which a player counts as silent.
 SILENT_DAYS = 7
 DAY_MS = 86_400_000
+#: Groups that players are dealt over. Checkpoints depend on it.
+SHARDS = 1024
+#: Sorts what is kept of a player ahead of new reports.
+BEFORE_ALL = -(1 << 40)
 
 ALERT_SCHEMA = "player_id string, alert_day date, idle_days bigint"
 _DAYS_SCHEMA = "player_id string, alert bigint, idle_days bigint"
@@ -49,32 +59,30 @@ def login_reports(stream: DataFrame) -> DataFrame:
     return reports.withWatermark("received_at", "1 millisecond")
 
 
-def follow_player(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The alerts of one player that are due, in order; keeps the latest login and its alert day as state."""
-    login, alert, told = state.get if state.exists else (None, 0, True)
-    due = []
-    if state.hasTimedOut:
-        due.append((key[0], alert, alert - login))
-        told = True
-    else:
-        reports = pd.concat(batches)
-        reports["day"] = reports["received_at"].astype("datetime64[ms]").astype("int64") // DAY_MS
-        reports = reports.sort_values(["day", "login"], ascending=[True, False])
-        for day, reported in zip(reports["day"].tolist(), reports["login"].tolist(), strict=True):
-            if not told and alert < day:
-                due.append((key[0], alert, alert - login))
-                told = True
-            if login is None or reported > login:
-                login, alert, told = reported, max(reported + SILENT_DAYS, day), False
+def follow_players(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The alerts of one shard's players that are due; keeps each player's latest login and its alert day as state."""
+    logins = [pd.read_feather(BytesIO(state.get[0])).assign(day=BEFORE_ALL)] if state.exists else []
+    for reports in [] if state.hasTimedOut else batches:
+        reports = reports[reports["player_id"].notna()]
+        day = reports["received_at"].astype("datetime64[ms]").astype("int64") // DAY_MS
+        alert = np.maximum(reports["login"] + SILENT_DAYS, day)
+        logins.append(reports[["player_id", "login"]].assign(alert=alert, told=False, day=day))
+    rows = pd.concat(logins, ignore_index=True).sort_values(["player_id", "day", "login"], ascending=[True, True, False])
+    # Only a login later than all that were reported before it counts.
+    latest = rows.groupby("player_id")["login"].cummax()
+    rows = rows[~(rows["login"] <= latest.groupby(rows["player_id"]).shift())]
+    replaced = rows.groupby("player_id")["day"].shift(-1)
     # A timer fires when the watermark, 1 ms behind the latest arrival, is beyond it: once the next day has begun.
-    timer = (alert + 1) * DAY_MS - 2
-    if not told and timer < state.getCurrentWatermarkMs():
-        due.append((key[0], alert, alert - login))
-        told = True
-    state.update((login, alert, told))
-    if not told:
-        state.setTimeoutTimestamp(timer)
-    yield pd.DataFrame(due, columns=["player_id", "alert", "idle_days"])
+    timer = (rows["alert"] + 1) * DAY_MS - 2
+    passed = replaced.isna() & (timer < state.getCurrentWatermarkMs())
+    due = ~rows["told"] & ((rows["alert"] < replaced) | passed)
+    kept = rows.assign(told=rows["told"] | due)[replaced.isna()]
+    packed = BytesIO()
+    kept.drop(columns="day").reset_index(drop=True).to_feather(packed)
+    state.update((packed.getvalue(),))
+    if not kept["told"].all():
+        state.setTimeoutTimestamp(int(timer[kept.index[~kept["told"]]].min()))
+    yield rows.assign(idle_days=rows["alert"] - rows["login"])[due][["player_id", "alert", "idle_days"]]
 
 
 def silent_players(stream: DataFrame, players: DataFrame) -> DataFrame:
@@ -82,8 +90,8 @@ def silent_players(stream: DataFrame, players: DataFrame) -> DataFrame:
     known = players.select(F.col("player_id").alias("known")).distinct()
     # Null-safe: a plain comparison would drop the rows without a player ahead of the watermark.
     reports = login_reports(stream).join(known, F.col("player_id").eqNullSafe(F.col("known")), "left_semi")
-    alerts = reports.groupBy("player_id").applyInPandasWithState(
-        follow_player, _DAYS_SCHEMA, "login bigint, alert bigint, told boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    shards = reports.withColumn("shard", F.pmod(F.xxhash64("player_id"), F.lit(SHARDS))).groupBy("shard")
+    alerts = shards.applyInPandasWithState(follow_players, _DAYS_SCHEMA, "players binary", "append", GroupStateTimeout.EventTimeTimeout)
     return alerts.select("player_id", F.date_from_unix_date(F.col("alert").cast("int")).alias("alert_day"), "idle_days")
 
 

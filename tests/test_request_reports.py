@@ -163,3 +163,26 @@ def test_alerts_are_the_same_for_any_batching_and_after_restarts(spark, scratch)
             begin = cut
         found = [tuple(r) for r in rq.read_batches(spark, paths.output("alerts"), silence.ALERT_SCHEMA).collect()]
         assert sorted(found) == sorted(expected)
+
+
+def test_alert_work_does_not_grow_with_a_call_for_each_player(spark, scratch, monkeypatch):
+    monkeypatch.setattr(silence, "SHARDS", 4)
+    calls = spark.sparkContext.accumulator(0)
+    follow = silence.follow_players
+
+    def counted(key, batches, state):
+        calls.add(1)
+        return follow(key, batches, state)
+
+    monkeypatch.setattr(silence, "follow_players", counted)
+    names = [f"P{i}" for i in range(500)]
+    rows = [(i, START, None, *record(player_id=p, days_since_last_login=i % 7)) for i, p in enumerate(names)]
+    rows.append((500, START + dt.timedelta(days=20), None, *record(player_id=None)))
+    spark.createDataFrame(rows, SCORE_REQUESTS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/inbox")
+    paths = rq.StreamPaths(f"{scratch}/job")
+    known = players(spark, [dict(player_id=p) for p in names])
+    silence.start_silence_alerts(rq.read_request_stream(spark, f"{scratch}/inbox"), known, paths).awaitTermination()
+    found = rq.read_batches(spark, paths.output("alerts"), silence.ALERT_SCHEMA).collect()
+    assert sorted((r.player_id, (r.alert_day - START.date()).days, r.idle_days) for r in found) == sorted(
+        (p, 7 - i % 7, 7) for i, p in enumerate(names))
+    assert 0 < calls.value <= 3 * 4
