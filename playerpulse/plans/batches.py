@@ -68,14 +68,14 @@ def last_before(records: DataFrame, requests: DataFrame, stretch_seconds: int =
     events = asked.withColumn("last", F.lit(None).cast(requests.schema["last"].dataType)).withColumn("asks", F.lit(1))
     events = events.unionByName(seen.withColumn("asks", F.lit(0)), allowMissingColumns=True)
     # At equal times, records come before requests, and requests in the order of their keys.
-    earlier = Window.partitionBy("player_id", "stretch").orderBy("at", F.desc("asks"), "last").rowsBetween(Window.unboundedPreceding, 0)
-    within = events.withColumn("last", F.last("last", ignorenulls=True).over(earlier)).where("asks = 1").drop("asks")
-
-    latest = seen.groupBy("player_id", "stretch").agg(F.max(F.struct("at", "last")).alias("latest"))
-    stretches = latest.unionByName(asked.select("player_id", "stretch").distinct(), allowMissingColumns=True).groupBy(
-        "player_id", "stretch").agg(F.max("latest").alias("latest"))
+    order = Window.partitionBy("player_id", "stretch").orderBy("at", F.desc("asks"), "last")
+    told = events.withColumns({
+        "last": F.last("last", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "ends": F.lead("asks").over(order).isNull()})
+    within = told.where("asks = 1").drop("asks", "ends")
+    # The row that ends a stretch holds its last request. A maximum of structs would sort all requests once more to find it.
     before = Window.partitionBy("player_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = stretches.select("player_id", "stretch", F.last("latest", ignorenulls=True).over(before)["last"].alias("carried"))
+    carried = told.where("ends").select("player_id", "stretch", F.last("last", ignorenulls=True).over(before).alias("carried"))
     return within.join(carried, ["player_id", "stretch"], "left").withColumn(
         "last", F.coalesce("last", "carried")).drop("carried", "stretch")
 

@@ -186,3 +186,14 @@ def test_alert_work_does_not_grow_with_a_call_for_each_player(spark, scratch, mo
     assert sorted((r.player_id, (r.alert_day - START.date()).days, r.idle_days) for r in found) == sorted(
         (p, 7 - i % 7, 7) for i, p in enumerate(names))
     assert 0 < calls.value <= 3 * 4
+
+
+def test_last_requests_are_found_without_a_sorting_aggregate(spark):
+    requests = spark.createDataFrame([("A", START, (2, 5)), ("A", START, (1, 6)), ("A", START + dt.timedelta(days=2), (3, 7)), ("B", START, (4, 8))],
+                                     "player_id string, at timestamp, last struct<request_id: int, level: int>")
+    asked = [("A", START), ("A", START + dt.timedelta(minutes=1)), ("A", START + dt.timedelta(days=1)), ("A", START + dt.timedelta(days=3)), ("C", START)]
+    found = batches.last_before(spark.createDataFrame(asked, "player_id string, at timestamp"), requests)
+    assert {(r.player_id, r.at - START): r.last and tuple(r.last) for r in found.collect()} == {
+        (player, at - START): last for (player, at), last in zip(asked, [None, (2, 5), (2, 5), (3, 7), None], strict=True)}
+    # It would sort every request with all of its fields in the tasks that read them.
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
