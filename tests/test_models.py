@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playerpulse.functions.validation import record_errors
-from playerpulse.operators import decide
+from playerpulse.operators import boosting, decide
 from playerpulse.operators import features as feat
 from playerpulse.operators import prepare as prep
 from playerpulse.operators.boosting import Codes, Tree
@@ -56,6 +56,20 @@ def test_scores_do_not_depend_on_other_lines(spark, small_dir, small_models):
     assert tuple(alone) == tuple(among)
 
 
+def test_lines_are_passed_only_for_nodes_that_can_gain(spark, monkeypatch):
+    passes, collect = [], boosting._collect_sums
+    monkeypatch.setattr(boosting, "_collect_sums", lambda *args: passes.append(1) or collect(*args))
+    lines = spark.range(400).select((F.col("id") % 20).cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("y"))
+    one_test = lines.withColumn("label", (F.col("x") > 9).cast("int"))
+    model = train_model(one_test, "7day", ("x",), maxIter=12, maxDepth=3)
+    assert len(passes) == 12 and model.trees.depth() == 1
+    two_tests = lines.withColumn("label", ((F.col("x") > 9) & (F.col("y") > 2)).cast("int"))
+    model = train_model(two_tests, "7day", ("x", "y"), maxIter=12, maxDepth=3)
+    right = [((x > 9) & (y > 2)) == (margin > 0) for x in range(20) for y in range(7)
+             for margin in model.trees.margins(np.array([[x, y]], float), [12])[:, 0]]
+    assert all(right) and model.trees.depth() >= 2
+
+
 def test_single_class_is_an_error(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, label int")
     with pytest.raises(SingleClassError):
