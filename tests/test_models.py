@@ -11,6 +11,7 @@ from playerpulse.operators import prepare as prep
 from playerpulse.operators.boosting import Codes, Tree
 from playerpulse.operators.model import ChurnModels, SingleClassError, importances, train_model
 from playerpulse.plans import history, scoring, training
+from playerpulse.session import METHOD_LIMIT
 from playerpulse.sources.tables import players_in, score_requests_in
 
 
@@ -70,6 +71,14 @@ def test_lines_are_passed_only_for_nodes_that_can_gain(spark, monkeypatch):
     assert all(right) and model.trees.depth() >= 2
 
 
+def test_stages_split_up_the_code_of_wide_tables(spark, small_dir, monkeypatch):
+    seen, before = [], spark.conf.get(METHOD_LIMIT)
+    monkeypatch.setattr(training, "_RUNS", {})
+    monkeypatch.setattr(training, "run_split", lambda session, run: seen.append(session.conf.get(METHOD_LIMIT)))
+    training.ensure(spark, small_dir, "split")
+    assert seen == ["8000"] and spark.conf.get(METHOD_LIMIT) == before
+
+
 def test_single_class_is_an_error(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, label int")
     with pytest.raises(SingleClassError):
